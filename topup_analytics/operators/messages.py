@@ -143,16 +143,19 @@ def request_filter(log: DataFrame, cfg: MonitorConfig | None = None) -> DataFram
     return _kind_filter(log, cfg.request_service, FIELD_COLUMNS[1:-1])
 
 
-def accepted_messages(log: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:
+def accepted_messages(
+    log: DataFrame, cfg: MonitorConfig | None = None, literal: bool = False
+) -> DataFrame:
     """Valid notices and requests as normalised facts, one row per record.
 
     Columns: position, ``ingest_ts``, ``kind``, start-time keys, ``province_code``,
     ``order_id``, ``result_code``, ``start_ts``, ``ok``, ``amount`` (the fee on
     success, else 0) and ``latency_ms`` (end minus start on success, else 0;
-    NULL for requests, which carry no end stamp).
+    NULL for requests, which carry no end stamp).  With ``literal`` the text
+    columns keep JSON numbers as written (see :func:`decode`).
     """
     cfg = cfg or MonitorConfig()
-    classified = classify(decode(log), cfg).where(is_accepted())
+    classified = classify(decode(log, literal=literal), cfg).where(is_accepted())
     ok = F.when(F.col("bussiness_rst") == cfg.success_code, 1).otherwise(0)
     zero_amount = F.lit(0).cast(AMOUNT_TYPE)
     latency = F.unix_millis("end_ts") - F.unix_millis("start_ts")

@@ -21,6 +21,7 @@ FRAGMENTS: dict[str, list[str]] = {
     "json_decode": ["decoded_fields"],
     "notice_filter": ["decoded_fields"],
     "request_filter": ["decoded_fields"],
+    "failure_code_breakdown": ["decoded_fields"],
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topup_analytics.config import MonitorConfig
 from topup_analytics.operators import facts as fv
-from topup_analytics.operators import messages, reports
+from topup_analytics.operators import analysis, messages, reports
 from topup_analytics.plans.tables import MonitorTables
 
 
@@ -157,3 +157,72 @@ def request_province_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_measures(_facts(spark, data_dir))
+
+
+# ---- analyses --------------------------------------------------------------
+
+
+def request_notice_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.request_notice_match(_facts(spark, data_dir))
+
+
+def orphan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.orphan_requests(_facts(spark, data_dir))
+
+
+def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.duplicate_messages(_log(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.late_arrival_profile(_facts(spark, data_dir))
+
+
+def offset_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = MonitorTables(data_dir)
+    return analysis.offset_lag_report(tables.log(spark), tables.commits(spark))
+
+
+def province_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.province_daily_scorecard(_facts(spark, data_dir), _dim(spark, data_dir))
+
+
+def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.hour_of_day_profile(_facts(spark, data_dir))
+
+
+def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = messages.accepted_messages(_log(spark, data_dir), MonitorConfig(), literal=True)
+    return analysis.failure_code_breakdown(facts)
+
+
+def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.latency_outliers(_facts(spark, data_dir))
+
+
+def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.latency_quantiles(_facts(spark, data_dir))
+
+
+def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_daily_distinct_orders(_facts(spark, data_dir))
+
+
+def approx_province_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.approx_province_heavy_hitters(_facts(spark, data_dir))
+
+
+def dedup_order_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.dedup_order_daily_totals(_facts(spark, data_dir))
+
+
+def sliding_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.sliding_success_rate(_facts(spark, data_dir))
+
+
+def late_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.late_hourly_volume(_facts(spark, data_dir))
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.hourly_volume_forecast(_facts(spark, data_dir))
