@@ -144,7 +144,7 @@ def request_filter(log: DataFrame, cfg: MonitorConfig | None = None) -> DataFram
 
 
 def accepted_messages(
-    log: DataFrame, cfg: MonitorConfig | None = None, literal: bool = False
+    log: DataFrame, cfg: MonitorConfig | None = None, literal: bool = False, dedup: bool = True
 ) -> DataFrame:
     """Valid notices and requests as normalised facts, one row per record.
 
@@ -152,32 +152,36 @@ def accepted_messages(
     ``order_id``, ``result_code``, ``start_ts``, ``ok``, ``amount`` (the fee on
     success, else 0) and ``latency_ms`` (end minus start on success, else 0;
     NULL for requests, which carry no end stamp).  With ``literal`` the text
-    columns keep JSON numbers as written (see :func:`decode`).
+    columns keep JSON numbers as written (see :func:`decode`).  Streams pass
+    ``dedup=False`` and bound their own deduplication with a watermark.
     """
     cfg = cfg or MonitorConfig()
-    classified = classify(decode(log, literal=literal), cfg).where(is_accepted())
+    facts = facts_from_classified(classify(decode(log, literal=literal), cfg), cfg)
+    return facts.dropDuplicates(RECORD_KEY) if dedup else facts
+
+
+def facts_from_classified(classified: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:
+    """The accepted rows of a classified frame as normalised facts (no deduplication)."""
+    cfg = cfg or MonitorConfig()
     ok = F.when(F.col("bussiness_rst") == cfg.success_code, 1).otherwise(0)
     zero_amount = F.lit(0).cast(AMOUNT_TYPE)
     latency = F.unix_millis("end_ts") - F.unix_millis("start_ts")
-    return (
-        classified.select(
-            *RECORD_KEY,
-            "ingest_ts",
-            "kind",
-            stamps.date_key(F.col("request_id")).alias("req_date"),
-            stamps.hour_key(F.col("request_id")).alias("req_hour"),
-            stamps.minute_key(F.col("request_id")).alias("req_minute"),
-            "province_code",
-            "order_id",
-            F.col("bussiness_rst").alias("result_code"),
-            "start_ts",
-            ok.alias("ok"),
-            F.when(ok == 1, F.col("fee")).otherwise(zero_amount).alias("amount"),
-            F.when(F.col("kind") == NOTICE, F.when(ok == 1, latency).otherwise(F.lit(0)))
-            .cast("bigint")
-            .alias("latency_ms"),
-        )
-        .dropDuplicates(RECORD_KEY)
+    return classified.where(is_accepted()).select(
+        *RECORD_KEY,
+        "ingest_ts",
+        "kind",
+        stamps.date_key(F.col("request_id")).alias("req_date"),
+        stamps.hour_key(F.col("request_id")).alias("req_hour"),
+        stamps.minute_key(F.col("request_id")).alias("req_minute"),
+        "province_code",
+        "order_id",
+        F.col("bussiness_rst").alias("result_code"),
+        "start_ts",
+        ok.alias("ok"),
+        F.when(ok == 1, F.col("fee")).otherwise(zero_amount).alias("amount"),
+        F.when(F.col("kind") == NOTICE, F.when(ok == 1, latency).otherwise(F.lit(0)))
+        .cast("bigint")
+        .alias("latency_ms"),
     )
 
 

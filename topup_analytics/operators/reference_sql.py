@@ -22,6 +22,14 @@ FRAGMENTS: dict[str, list[str]] = {
     "notice_filter": ["decoded_fields"],
     "request_filter": ["decoded_fields"],
     "failure_code_breakdown": ["decoded_fields"],
+    "sink_daily_counters": ["counter_deltas"],
+    "sink_minute_counters": ["counter_deltas"],
+    "notice_counters_job": ["counter_deltas"],
+    "sink_offset_ledger": ["stored_positions"],
+    "stream_resume": ["stored_positions"],
+    "monitor_restart": ["stored_positions"],
+    "sink_jdbc_reports": ["report_totals"],
+    "monitor_backfill_reports": ["report_totals", "counter_deltas", "stored_positions"],
 }
 
 
