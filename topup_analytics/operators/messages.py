@@ -18,8 +18,8 @@ Rules, in order (the first match is the reason):
 6. ``missing_result``  -- no ``bussinessRst``
 
 A record is a distinct (topic, partition, offset).  Deduplication happens after
-the records are narrowed to the columns a result needs, so the shuffle that
-removes re-read copies carries facts rather than raw JSON.
+the records are narrowed to facts, so the shuffle that removes re-read copies
+carries facts rather than raw JSON.
 """
 
 from __future__ import annotations
@@ -157,7 +157,10 @@ def accepted_messages(
     """
     cfg = cfg or MonitorConfig()
     facts = facts_from_classified(classify(decode(log, literal=literal), cfg), cfg)
-    return facts.dropDuplicates(RECORD_KEY) if dedup else facts
+    # Copies of a record are whole-row repeats, so their facts are equal rows:
+    # a plain distinct removes them with a hash aggregate (no sort), combining
+    # copies inside each task before the shuffle.
+    return facts.distinct() if dedup else facts
 
 
 def facts_from_classified(classified: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:

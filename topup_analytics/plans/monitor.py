@@ -22,6 +22,7 @@ api_hourCount        successful requests and amount per code and hour
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -70,6 +71,9 @@ class MonitorOutputs:
     # backfill turns this off: it writes the fact archive first and computes
     # the reports from that written table, which also cuts the lineage.
     persist_batch: bool = True
+    # Report, counter and audit writes of a batch are independent Spark jobs;
+    # this many run at once so small micro-batches keep every core busy.
+    parallel_writes: int = 4
 
 
 def process_batch(
@@ -97,13 +101,16 @@ def process_batch(
                 facts = archive.read_archive_batch(store, batch_id)
         if outputs.persist_batch:
             facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+            facts.count()
+        writes: list[Callable[[], None]] = []
         for name, report in outputs.reports.items():
-            store.write(name, report(facts, dim, cfg), batch_id)
+            writes.append(lambda name=name, report=report: store.write(name, report(facts, dim, cfg), batch_id))
         if outputs.counters:
-            counters.write_counter_deltas(store, facts, batch_id)
+            writes.append(lambda: counters.write_counter_deltas(store, facts, batch_id))
         if outputs.audit:
             audit = records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
-            store.write(AUDIT_TABLE, audit, batch_id)
+            writes.append(lambda: store.write(AUDIT_TABLE, audit, batch_id))
+        _run_all(writes, outputs.parallel_writes)
         if outputs.positions:
             positions.write_positions(store, records, batch_id, cfg.group_id)
     finally:
@@ -112,6 +119,17 @@ def process_batch(
             classified.unpersist()
 
 
+def _run_all(writes: list[Callable[[], None]], parallelism: int) -> None:
+    """Run independent writes, several at a time; any failure fails the batch."""
+    if parallelism <= 1 or len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 # ---- reading the outputs back ---------------------------------------------------
 
 # Measure summed per report table, and whether it carries an amount.
