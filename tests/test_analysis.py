@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import duck_connection
 from topup_analytics.operators import analysis, messages
-from topup_analytics.operators.reference_sql import reference_sql
+from topup_analytics.operators.sql_statements import sql_statement
 from topup_analytics.plans import jobs
 from topup_analytics.plans.tables import MonitorTables
 
@@ -25,7 +25,7 @@ def duck(odd_dir):
 
 
 def _exact(duck, body: str) -> dict:
-    sql = reference_sql("notice_facts").rsplit("\nSELECT", 1)[0] + "\n" + body
+    sql = sql_statement("notice_facts").rsplit("\nSELECT", 1)[0] + "\n" + body
     return {r[0]: r[1:] for r in duck.sql(sql).fetchall()}
 
 

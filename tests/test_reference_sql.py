@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import diff, duck_connection, duck_rows, spark_rows
-from topup_analytics.operators.reference_sql import available, reference_sql
+from topup_analytics.operators.sql_statements import available, sql_statement
 from topup_analytics.plans import jobs
 
 BATCH_QUERIES = [name for name in available() if hasattr(jobs, name)]
@@ -30,5 +30,5 @@ def duck(odd_dir):
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_query_matches_sql(spark, odd_dir, duck, name):
     got = spark_rows(getattr(jobs, name)(spark, odd_dir))
-    want = duck_rows(duck, reference_sql(name))
+    want = duck_rows(duck, sql_statement(name))
     assert got == want, diff(got, want)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck_connection, duck_rows, spark_rows
 from topup_analytics.operators.messages import accepted_messages
-from topup_analytics.operators.reference_sql import reference_sql
+from topup_analytics.operators.sql_statements import sql_statement
 from topup_analytics.plans import monitor, runs
 from topup_analytics.plans.tables import MonitorTables
 from topup_analytics.sinks import archive, counters
@@ -34,13 +34,13 @@ def odd_dir(data_root) -> str:
 @pytest.mark.parametrize("name", RUNS)
 def test_run_matches_sql(spark, odd_dir, name):
     got = spark_rows(getattr(runs, name)(spark, odd_dir))
-    want = duck_rows(duck_connection(odd_dir), reference_sql(name))
+    want = duck_rows(duck_connection(odd_dir), sql_statement(name))
     assert got == want, diff(got, want)
 
 
 def test_restart_totals_match_sql(spark, odd_dir):
     got = spark_rows(runs.restart_daily_totals(spark, odd_dir))
-    want = duck_rows(duck_connection(odd_dir), reference_sql("monitor_restart"))
+    want = duck_rows(duck_connection(odd_dir), sql_statement("monitor_restart"))
     assert got == want, diff(got, want)
 
 

@@ -14,7 +14,7 @@ Layout:
 * ``operators``  -- DataFrame -> DataFrame transformations (decode, facts, reports, analyses)
 * ``sinks``      -- replay-safe writers (report tables, counters, positions, fact archive)
 * ``plans``      -- whole jobs that wire operators and sinks together for one batch
-* ``streaming``  -- Structured Streaming drivers of those jobs
+* ``streaming``  -- Structured Streaming runners of those jobs
 """
 
 from topup_analytics.config import MonitorConfig

@@ -1,4 +1,4 @@
--- Shared steps of the reference queries (DuckDB): distinct records, decoded
+-- Shared steps of the plain-SQL statements (DuckDB): distinct records, decoded
 -- fields, classification with the first broken rule, valid messages as facts,
 -- and the province dimension.  Query bodies follow this WITH list.
 WITH records AS (

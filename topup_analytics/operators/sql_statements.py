@@ -38,12 +38,12 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have a plain-SQL statement."""
     skip = {PRELUDE, *{f for fs in FRAGMENTS.values() for f in fs}}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in skip)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The full statement for ``name``: shared steps, fragments, then the query's SELECT."""
     parts = [_read(PRELUDE)]
     parts += [_read(f) for f in FRAGMENTS.get(name, [])]
