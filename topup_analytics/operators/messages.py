@@ -157,10 +157,10 @@ def accepted_messages(
     """
     cfg = cfg or MonitorConfig()
     facts = facts_from_classified(classify(decode(log, literal=literal), cfg), cfg)
-    # Copies of a record are whole-row repeats, so their facts are equal rows:
-    # a plain distinct removes them with a hash aggregate (no sort), combining
-    # copies inside each task before the shuffle.
-    return facts.distinct() if dedup else facts
+    # Deduplicating by position (rather than a distinct over every fact
+    # column) lets Catalyst prune the columns a result does not use, so the
+    # shuffle carries only the key and the needed facts.
+    return facts.dropDuplicates(RECORD_KEY) if dedup else facts
 
 
 def facts_from_classified(classified: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:
