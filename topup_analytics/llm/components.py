@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
 
     now, before = written(downward(links), "links"), None
     while True:
-        after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if after == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("group"))
         before = after

@@ -2,11 +2,11 @@
 
 Texts are multisets of five-word shingles. Equal texts count as one. Signatures
 are cut into bands, and texts that agree in a band share a bucket. In a bucket
-every text is compared with one hub, not with every other text; the similarity is
-computed exactly from the shingles. Where a bucket still holds several groups,
-further texts become hubs until each of them has met all the others, so no link
-that matters to the groups is lost, and a bucket of one large group costs one
-comparison a text.
+every text is first compared with one hub, the text that most others resemble;
+the similarity is computed exactly from the shingles. Where a bucket still holds
+several groups, all its texts are compared if they are few. Larger buckets are
+split by a second band and treated alike. A text so meets a bounded number of
+others, however large its group.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.bag_minhash import signatures
@@ -30,8 +30,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands and signature positions in each: a pair at the least similarity shares a band but for 2 cases in a million.
 BANDS, ROWS = 25, 4
-#: Comparisons in one bucket and round, at least one hub's.
-ROUND_PAIRS = 1000
+#: Texts in a bucket whose members are all compared with each other.
+SMALL = 8
 
 TEXT = ["_text_a", "_text_b"]
 
@@ -78,9 +78,10 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted shingle hashes of each text."""
     for chunk in chunks(batches):
         text, shingle = shingles(words_of(chunk.column(0)))
+        shingle = shingle.view(np.int64)  # sorted as they are stored
         order = np.lexsort((shingle, text))
         offsets = np.searchsorted(text, np.arange(chunk.num_rows + 1)).astype(np.int32)
-        bags = pa.ListArray.from_arrays(pa.array(offsets), signed(shingle[order]))
+        bags = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle[order]))
         yield pa.RecordBatch.from_arrays([chunk.column(1), bags], ["node", "bag"])
 
 
@@ -112,45 +113,55 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
     return sides.select("a", "b", "bag_a", "bag_b").mapInArrow(keep, "a long, b long")
 
 
+def _ordered(a: str, b: str) -> list:
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's hub: the text that most others resemble."""
+    hubs = written(members.groupBy("bucket").agg(F.max_by("node", "company").alias("hub")), "hubs")
+    return members.join(hubs, "bucket").where("node != hub").select(*_ordered("node", "hub")).distinct()
+
+
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of different groups within buckets of at most ``SMALL`` texts."""
+    small = members.where(F.col("size") <= SMALL).select("bucket", "node", "label")
+    other = small.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    met = small.join(other, "bucket").where("node > other AND label != other_label")
+    return met.select(*_ordered("node", "other")).distinct()
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one text, with the number of texts as ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(written(sizes, "bucket-sizes"), "bucket")
+
+
 def _linked(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The group of every distinct text that has a near-duplicate, but for each group's first text."""
-    members = texts.select("node", F.explode("bands").alias("band"))
-    shared = written(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-bands")
-    members = written(members.join(shared, "band"), "band-members")
-    wanted = members.select("node").distinct().join(texts, "node").select("node", *TEXT)
+    members = written(_sized(texts.select("node", F.explode("bands").alias("bucket"))), "bucket-members")
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    company = written(company, "resembled-texts")
+
+    wanted = company.join(texts, "node").select("node", *TEXT)
     copies = _named(docs.select("text")).join(wanted.hint("shuffle_hash"), TEXT)
     one = copies.groupBy("node").agg(F.first("text").alias("text")).select("text", "node")
     bags = written(one.mapInArrow(_bags, "node long, bag array<long>"), "bags")
 
-    hubs = written(members.groupBy("band").agg(F.min("node").alias("hub")), "hubs")
-    done = hubs
-    links = None
-    while True:
-        met = members.join(hubs, "band")
-        if links is not None:
-            groups = components(links)
-            labels = groups.withColumnRenamed("group", "label")
-            members = members.drop("label").join(labels, "node", "left")
-            members = members.withColumn("label", F.coalesce("label", "node"))
-            several = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-            open_ = members.join(several.where("least != most"), "band").drop("most")
-            members = written(open_.select("band", "node", "size", "label", "least"), "open-members")
-            waiting = members.where("label != least").join(
-                done.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti"
-            )
-            turn = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-            next_ = waiting.withColumn("turn", turn).where(
-                F.col("turn") <= F.greatest(F.lit(1), F.lit(ROUND_PAIRS) / F.col("size"))
-            )
-            hubs = written(next_.select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label")), "hubs")
-            if hubs.isEmpty():
-                return groups
-            done = done.unionByName(hubs.select("band", "hub"))
-            members = members.drop("least")
-            met = members.join(hubs, "band").where("label != hub_label")
-        pairs = met.where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
-        found = written(_verified(pairs.distinct(), bags, similarity), "verified-links")
-        links = found if links is None else links.unionByName(found)
+    links = written(_verified(_hub_pairs(members.join(company, "node")), bags, similarity), "hub-links")
+    labels = written(
+        company.join(components(links), "node", "left").select("node", "company", F.coalesce("group", "node").alias("label")),
+        "first-groups",
+    )
+    # Texts that agree in two neighbouring bands are closer still: large buckets fall into smaller ones.
+    next_band = F.expr("transform(bands, (band, i) -> xxhash64(band, bands[(i + 1) % size(bands)]))")
+    finer = _sized(texts.join(company, "node").select("node", F.explode(next_band).alias("bucket")))
+    both = members.select("bucket", "node", "size").unionByName(finer.select("bucket", "node", "size")).join(labels, "node")
+    several = both.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    unsettled = written(both.join(written(several.select("bucket"), "unsettled"), "bucket"), "unsettled-members")
+    large = _hub_pairs(unsettled.where(F.col("size") > SMALL).drop("label"))
+    pairs = _small_bucket_pairs(unsettled).unionByName(large).distinct().join(links, ["a", "b"], "left_anti")
+    return components(links.unionByName(written(_verified(pairs, bags, similarity), "later-links")))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
