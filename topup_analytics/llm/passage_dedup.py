@@ -96,7 +96,7 @@ FIRST, BEHIND = "shiftright(at, 6)", "shiftright(at, 6) + (at & 63)"
 def _shared_stretches(docs: DataFrame, size: int) -> DataFrame:
     """Stretches whose node occurs more than once, with the content before and after each in its document."""
     nodes = _cut(docs, size, True).groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
-    shared = _cut(docs, size, False).join(nodes, "node")
+    shared = _cut(docs, size, False).join(written(nodes, "shared-nodes"), "node")
     in_text = Window.partitionBy(*ROW_KEY).orderBy("at")
     after = F.lead(F.struct(F.expr(FIRST).alias("first"), "content")).over(in_text)
     before = F.lag(F.struct(F.expr(BEHIND).alias("end"), "content")).over(in_text)
