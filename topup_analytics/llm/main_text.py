@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SIGMA = 1.5
 #: Share of the page's mean ratio that a smoothed line must reach.
 THRESHOLD = 0.5
+#: Characters for each tag below which a line is a list of links, whatever stands beside it.
+LINKS = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -111,7 +113,8 @@ def content_lines(lines: list[tuple[str, int, bool]]) -> list[str]:
     weight = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(ratio, weight)[len(reach) // 2 :][: len(ratio)]
     smooth /= np.convolve(np.ones_like(ratio), weight)[len(reach) // 2 :][: len(ratio)]
-    return [text for (text, _, _), value in zip(lines, smooth, strict=True) if value >= THRESHOLD * ratio.mean()]
+    chosen = (smooth >= THRESHOLD * ratio.mean()) & (ratio >= LINKS)
+    return [lines[i][0] for i in np.flatnonzero(chosen)]
 
 
 def main_text(html: str | None) -> str:
