@@ -13,12 +13,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parent))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path[:0] = [str(Path(__file__).resolve().parent), ROOT]
 
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="topup-tests-")
+    # Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
     session = (
         SparkSession.builder.master("local[8]")
         .appName("topup-analytics-tests")

@@ -53,11 +53,11 @@ def parse_message(value: Column) -> Column:
 
 def is_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is one JSON object; false for null, blank, junk or other JSON types."""
-    return (
-        value.isNotNull()
-        & parsed.isNotNull()
-        & parsed[CORRUPT_COLUMN].isNull()
-    )
+    one_object = value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
+    # The parser stops behind the first object.  As the only element of an array, text behind it shows.
+    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", JSON_OPTIONS)
+    alone = F.when(value.rlike(r"\}\s*\S"), F.coalesce(F.size(wrapped) == 1, F.lit(False))).otherwise(F.lit(True))
+    return one_object & alone
 
 
 def field_text(parsed: Column, json_name: str) -> Column:

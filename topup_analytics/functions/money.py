@@ -14,7 +14,7 @@ AMOUNT_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(28,2)"
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_fee(fee: Column) -> Column:

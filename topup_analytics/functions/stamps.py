@@ -2,7 +2,7 @@
 
 Spark's datetime parser returns NULL for the compact pattern with adjacent
 ``ss`` and ``SSS`` fields, so a dot is inserted before the milliseconds and the
-pattern ``yyyyMMddHHmmss.SSS`` is used.  Only a stamp whose first 17 characters
+pattern ``yyyyMMddHHmmss.SSSX`` is used, with a ``Z`` for UTC appended.  Only a stamp whose first 17 characters
 are digits is parsed, so a short ``...50`` is never read as 500 ms; the
 parser is strict, so month 13, 31 June or hour 24 give NULL.  Stamps are UTC.
 """
@@ -20,8 +20,8 @@ def stamp_prefix_ok(stamp: Column) -> Column:
 
 def stamp_to_timestamp(stamp: Column) -> Column:
     """UTC timestamp of the first 17 characters, or NULL when they are not a real time."""
-    text = F.concat(F.substring(stamp, 1, 14), F.lit("."), F.substring(stamp, 15, 3))
-    parsed = F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss.SSS"))
+    text = F.concat(F.substring(stamp, 1, 14), F.lit("."), F.substring(stamp, 15, 3), F.lit("Z"))
+    parsed = F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss.SSSX"))
     return F.when(stamp_prefix_ok(stamp), parsed)
 
 
@@ -30,11 +30,6 @@ def stamp_millis(stamp: Column) -> Column:
     return F.unix_millis(stamp_to_timestamp(stamp))
 
 
-def elapsed_ms(start: Column, end: Column) -> Column:
-    """End minus start in milliseconds; negative when the end precedes the start."""
-    return stamp_millis(end) - stamp_millis(start)
-
-
 def date_key(request_id: Column) -> Column:
     """Characters 1-8 (``yyyyMMdd``), unvalidated."""
     return F.substring(request_id, 1, 8)

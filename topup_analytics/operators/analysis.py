@@ -294,19 +294,22 @@ def hourly_volume_forecast(facts: DataFrame, window_days: int = 7) -> DataFrame:
 
     The forecast for the day after the last start date is the mean over the
     trailing ``window_days`` days of that code's orders in that hour, an hour
-    without notices counting as zero (so no date grid is needed).  Start dates
+    without notices counting as zero (so no date grid is needed).  A history
+    shorter than the window is averaged over the days it covers.  Start dates
     that are not real dates are left out.
     """
     dated = notices(facts).withColumn("_day", F.to_date(F.try_to_timestamp("req_date", F.lit("yyyyMMdd")))).where(
         F.col("_day").isNotNull()
     )
     last_day = dated.select(F.max("_day")).scalar()
+    first_day = dated.select(F.min("_day")).scalar()
+    covered = F.least(F.lit(window_days), F.datediff(last_day, first_day) + 1)
     recent = dated.where(F.col("_day") > F.date_sub(last_day, window_days))
     counts = recent.groupBy("province_code", "req_hour").agg(F.count(F.lit(1)).alias("_orders"))
     return counts.select(
         "province_code",
         F.date_format(F.date_add(last_day, 1), "yyyyMMdd").alias("forecast_date"),
         "req_hour",
-        (F.col("_orders") / F.lit(float(window_days))).alias("forecast_orders"),
+        (F.col("_orders") / covered.cast("double")).alias("forecast_orders"),
         F.lit(window_days).alias("window_days"),
     )

@@ -25,8 +25,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_analytics.config import MonitorConfig
@@ -126,7 +126,8 @@ def _run_all(writes: list[Callable[[], None]], parallelism: int) -> None:
             write()
         return
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for future in [pool.submit(w) for w in writes]:
+        inherit = inheritable_thread_target(SparkSession.active())  # so that stopping the stream stops the writes
+        for future in [pool.submit(inherit(w)) for w in writes]:
             future.result()
 
 

@@ -32,9 +32,12 @@ class BatchTableStore:
         return os.path.join(self.root, name)
 
     def write(self, name: str, df: DataFrame, batch_id: int, extra_partitions: list[str] | None = None) -> None:
-        """Replace batch ``batch_id`` of table ``name`` with ``df``."""
+        """Replace batch ``batch_id`` of table ``name`` with ``df``, which may be empty."""
+        if not extra_partitions:
+            df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={int(batch_id)}")
+            return
         tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        partitions = [*(extra_partitions or []), BATCH_COLUMN]
+        partitions = [*extra_partitions, BATCH_COLUMN]
         (
             tagged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -47,21 +47,24 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    skip_lost_records: bool = False,
 ) -> DataFrame:
     """The log topic read from Kafka, reshaped to the log's columns.
 
     ``starting_offsets`` is ``latest``, ``earliest`` or the JSON built by
     :func:`topup_analytics.sources.positions.starting_offsets_json`.  It only
     applies to a new checkpoint; a restart continues from the checkpoint.
-    ``max_offsets_per_trigger`` caps a batch's records over all partitions,
-    hence also per partition.  Needs the Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` caps a batch's records over all partitions
+    together, so it must grow with their number.  Records that the broker no
+    longer holds stop the stream unless ``skip_lost_records`` is set.  Needs the
+    Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(not skip_lost_records).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

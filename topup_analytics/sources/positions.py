@@ -42,16 +42,20 @@ def latest_positions(commits: DataFrame, group_id: str) -> DataFrame:
     )
 
 
-def starting_offsets_json(positions: DataFrame, max_partitions: int = 100_000) -> str:
+#: Kafka's mark for the end of a partition.
+LATEST = -1
+
+
+def starting_offsets_json(positions: DataFrame, partitions: dict[str, int] | None = None) -> str:
     """Kafka ``startingOffsets`` JSON for the stored positions.
 
-    One entry per topic partition, so the size is bounded by the topic's
-    partition count; the bound is checked before the rows reach the driver.
+    Kafka wants every partition of a topic named.  ``partitions`` gives each
+    topic's number of partitions; those without a stored position start at
+    their end.
     """
-    rows = positions.limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} stored positions")
-    spec: dict[str, dict[str, int]] = {}
-    for row in rows:
+    spec: dict[str, dict[str, int]] = {
+        topic: {str(p): LATEST for p in range(n)} for topic, n in (partitions or {}).items()
+    }
+    for row in positions.toLocalIterator():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["next_offset"])
     return json.dumps(spec)

@@ -42,14 +42,13 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "
     )
 
 
-def dedup_copies(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop re-read copies of a record (same topic, partition, offset) with bounded state.
+def dedup_copies(stream: DataFrame) -> DataFrame:
+    """Drop re-read copies of a record (same topic, partition, offset), however late or in whichever batch they come.
 
-    Copies of one record share their ``ingest_ts``; a copy arriving within
-    ``delay`` of the stream's progress in arrival time is recognised, and the
-    state of older records is dropped.
+    No watermark bounds the state, since partitions may lag behind each other by
+    any time: it holds one key per record.  Use the RocksDB state store for long runs.
     """
-    return stream.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def resume_from_positions(stream: DataFrame, positions: DataFrame, max_partitions: int = 100_000) -> DataFrame:
@@ -87,7 +86,7 @@ def start_monitor(
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, dim, outputs, cfg)
 
-    return _start(stream, handle, checkpoint, trigger or LIVE_TRIGGER)
+    return _start(dedup_copies(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
 
 
 # ---- raw records ------------------------------------------------------------------
@@ -132,7 +131,7 @@ def start_delta_report(
         facts = accepted_messages(batch, cfg)
         store.write(name, report(facts), batch_id)
 
-    return _start(stream, handle, checkpoint, trigger or LIVE_TRIGGER)
+    return _start(dedup_copies(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
 
 
 def summed_deltas(store: BatchTableStore, name: str, keys: list[str], measures: list[str]) -> DataFrame:
@@ -152,7 +151,6 @@ def start_running_totals(
     checkpoint: str,
     cfg: MonitorConfig | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = "1 hour",
 ) -> StreamingQuery:
     """Daily notice totals as Spark-managed state, with the updated dates emitted each batch.
 
@@ -160,7 +158,7 @@ def start_running_totals(
     date.  The state is one row per date.
     """
     cfg = cfg or MonitorConfig()
-    facts = accepted_messages(dedup_copies(stream, dedup_delay), cfg, dedup=False)
+    facts = accepted_messages(dedup_copies(stream), cfg, dedup=False)
     totals = reports.notice_daily_totals(facts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -190,7 +188,6 @@ def start_all_time_top10(
     checkpoint: str,
     cfg: MonitorConfig | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = "1 hour",
 ) -> StreamingQuery:
     """Per-code notice totals as state; after each batch, rank the accumulated totals.
 
@@ -199,7 +196,7 @@ def start_all_time_top10(
     """
     cfg = cfg or MonitorConfig()
     dim = dim.cache()
-    facts = accepted_messages(dedup_copies(stream, dedup_delay), cfg, dedup=False)
+    facts = accepted_messages(dedup_copies(stream), cfg, dedup=False)
     totals = reports.notice_province_totals(facts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
