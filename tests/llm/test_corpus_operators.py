@@ -89,6 +89,27 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.group_id for r in got.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
+    draw = random.Random(8)
+    base = [*word_text(9, 120).split(), *["again"] * 20, *word_text(10, 60).split()]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for k in draw.sample(range(len(base)), draw.randint(2, 9)):
+            words[k] = word_text(draw.random(), 1)
+        texts.append(" ".join(words))
+    bags = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j in range(i):
+            if (a & bags[j]).total() >= 0.8 * (a | bags[j]).total() and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in got.collect()} == dict(enumerate(group))
+    assert 10 < len(set(group)) < 140
+
+
 def test_signatures_estimate_weighted_similarity():
     weights = np.random.default_rng(0).integers(1, 9, (2, 300))
     element = np.random.default_rng(1).integers(0, 2**63, 300).astype(np.uint64)

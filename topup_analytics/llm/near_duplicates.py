@@ -3,10 +3,12 @@
 Texts are multisets of five-word shingles. Equal texts count as one. Signatures
 are cut into bands, and texts that agree in a band share a bucket. In a bucket
 every text is first compared with one hub, the text that most others resemble;
-the similarity is computed exactly from the shingles. Where a bucket still holds
-several groups, all its texts are compared if they are few. Larger buckets are
-split by a second band and treated alike. A text so meets a bounded number of
-others, however large its group.
+the similarity is computed exactly from the shingles. That settles most buckets.
+
+Texts of buckets that still hold several groups are joined exactly: two texts can
+only be similar if they share one of their rarest shingles, at a place early
+enough to leave room for the overlap they need. Pairs that pass are compared, so
+no link between the groups is lost and no bucket's texts are all paired.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.bag_minhash import signatures
@@ -30,8 +32,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands and signature positions in each: a pair at the least similarity shares a band but for 2 cases in a million.
 BANDS, ROWS = 25, 4
-#: Texts in a bucket whose members are all compared with each other.
-SMALL = 8
+#: Allowance for rounding when whole numbers of shingles meet a share of them.
+ROUNDING = 1e-6
 
 TEXT = ["_text_a", "_text_b"]
 
@@ -75,10 +77,16 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted shingle hashes of each text."""
+    """The sorted shingle hashes of each text; a shingle's second, third, ... occurrence has a hash of its own."""
     for chunk in chunks(batches):
         text, shingle = shingles(words_of(chunk.column(0)))
-        shingle = shingle.view(np.int64)  # sorted as they are stored
+        order = np.lexsort((shingle, text))
+        text, shingle = text[order], shingle[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
+        at = np.flatnonzero(new)
+        earlier = np.arange(len(text)) - np.repeat(at, np.diff(np.append(at, len(text))))
+        shingle = mixed(shingle + earlier.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
         order = np.lexsort((shingle, text))
         offsets = np.searchsorted(text, np.arange(chunk.num_rows + 1)).astype(np.int32)
         bags = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle[order]))
@@ -86,13 +94,9 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted multisets of hashes."""
-    if not len(a) or not len(b):
-        return 0.0
-    values, counts = np.unique(a, return_counts=True)
-    others = np.searchsorted(b, values, side="right") - np.searchsorted(b, values, side="left")
-    common = np.minimum(counts, others).sum()
-    return float(common / (len(a) + len(b) - common))
+    """Jaccard similarity of two bags, each without repeats."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / max(len(a) + len(b) - common, 1)
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -123,12 +127,32 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").where("node != hub").select(*_ordered("node", "hub")).distinct()
 
 
-def _small_bucket_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of different groups within buckets of at most ``SMALL`` texts."""
-    small = members.where(F.col("size") <= SMALL).select("bucket", "node", "label")
-    other = small.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    met = small.join(other, "bucket").where("node > other AND label != other_label")
-    return met.select(*_ordered("node", "other")).distinct()
+def _pairs_between_groups(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``texts`` (``node``, ``label``) with different labels that can be similar enough.
+
+    Every text lists its shingles from the rarest on. Two texts of x and y shingles need
+    ``s / (1 + s) * (x + y)`` in common, so the first common one comes early in both lists.
+    """
+    held = texts.join(bags, "node").select("node", "label", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
+    shared = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("label").alias("least"), F.max("label").alias("most")
+    )
+    shared = written(shared.where("least != most").select("shingle", "texts"), "shared-shingles")
+    text = Window.partitionBy("node")
+    # Shingles of one group only come first in the list; they need no place of their own.
+    place = F.col("size") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("texts", "shingle")) - 1
+    early = held.join(shared, "shingle").withColumn("place", place)
+    early = early.where(F.col("place") <= (1 - similarity) * F.col("size") + ROUNDING)
+    early = written(early.select("shingle", "node", "label", "size", (F.col("size") - F.col("place")).alias("left")), "early-shingles")
+    earliest = early.where(F.col("size") - F.col("left") <= (1 - similarity) / (1 + similarity) * F.col("size") + ROUNDING)
+    shorter = earliest.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "left")))
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - ROUNDING
+    met = early.join(shorter, "shingle").where(
+        (F.col("label") != F.col("other_label"))
+        & (F.struct("size", "node") > F.struct("other_size", "other_node"))
+        & (F.least("left", "other_left") >= needed)
+    )
+    return met.select(*_ordered("node", "other_node")).distinct()
 
 
 def _sized(members: DataFrame) -> DataFrame:
@@ -149,19 +173,13 @@ def _linked(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     bags = written(one.mapInArrow(_bags, "node long, bag array<long>"), "bags")
 
     links = written(_verified(_hub_pairs(members.join(company, "node")), bags, similarity), "hub-links")
-    labels = written(
-        company.join(components(links), "node", "left").select("node", "company", F.coalesce("group", "node").alias("label")),
-        "first-groups",
-    )
-    # Texts that agree in two neighbouring bands are closer still: large buckets fall into smaller ones.
-    next_band = F.expr("transform(bands, (band, i) -> xxhash64(band, bands[(i + 1) % size(bands)]))")
-    finer = _sized(texts.join(company, "node").select("node", F.explode(next_band).alias("bucket")))
-    both = members.select("bucket", "node", "size").unionByName(finer.select("bucket", "node", "size")).join(labels, "node")
-    several = both.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    unsettled = written(both.join(written(several.select("bucket"), "unsettled"), "bucket"), "unsettled-members")
-    large = _hub_pairs(unsettled.where(F.col("size") > SMALL).drop("label"))
-    pairs = _small_bucket_pairs(unsettled).unionByName(large).distinct().join(links, ["a", "b"], "left_anti")
-    return components(links.unionByName(written(_verified(pairs, bags, similarity), "later-links")))
+    groups = components(links)
+    labels = company.join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("label"))
+    labelled = written(members.select("bucket", "node").join(labels, "node"), "labelled-members")
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    unsettled = labelled.join(written(several.select("bucket"), "unsettled"), "bucket").select("node", "label").distinct()
+    pairs = _pairs_between_groups(written(unsettled, "unsettled-texts"), bags, similarity)
+    return components(links.unionByName(written(_verified(written(pairs, "later-pairs"), bags, similarity), "later-links")))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
