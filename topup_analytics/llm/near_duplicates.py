@@ -205,5 +205,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         F.when(F.col("_node").isNull(), F.col(TEXT[0])).otherwise(F.col("_node")).alias("_group"),
         F.when(F.col("_node").isNull(), F.col(TEXT[1])).otherwise(F.lit(0)).alias("_other"),
     )
+    # Both sides are read from tables, so that the join can split the documents of a huge group.
+    members = written(members, "group-members")
     sizes = members.groupBy("_group", "_other").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return members.join(sizes, ["_group", "_other"]).select("doc_id", "group_id", "group_size")
+    return members.join(written(sizes, "group-sizes"), ["_group", "_other"]).select("doc_id", "group_id", "group_size")
