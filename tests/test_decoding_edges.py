@@ -24,6 +24,29 @@ def test_fee_with_a_line_break_is_no_number(spark):
     assert [str(r[0]) for r in df.select(money.parse_fee(F.col("fee"))).collect()] == ["None", "10.00", "12345678901234.57"]
 
 
+def test_numbers_are_read_as_written(spark):
+    fees = {
+        '{"chargefee":29.850}': "29.850",
+        '{"extInfo":{"chargefee":29.85},"chargefee" : 29.850 }': "29.850",
+        '{"chargefee":-0}': "-0",
+        '{"chargefee":1234567890123456.78,"orderId":"1"}': "1234567890123456.78",
+        '{"chargefee":12345678901234.565}': "12345678901234.565",
+        '{"chargefee":1E+2}': "1E+2",
+        '{"extInfo":{"chargefee":5}}': None,
+        '{"orderId":"\\"chargefee\\":5,"}': None,
+        '{"chargefee":05}': None,
+    }
+    df = spark.createDataFrame(list(fees.items()), "value string, want string")
+    parsed = df.select("value", "want", messages.parse_message(F.col("value"))["chargefee"].alias("got"))
+    assert parsed.where("NOT (want <=> got)").collect() == []
+
+
+def test_long_fees_keep_their_cents(spark):
+    df = spark.createDataFrame([('{"chargefee":1234567890123456.78}',), ('{"chargefee":12345678901234.565}',)], "value string")
+    fee = money.parse_fee(messages.parse_message(F.col("value"))["chargefee"])
+    assert [str(r[0]) for r in df.select(fee).collect()] == ["1234567890123456.78", "12345678901234.57"]
+
+
 def test_stamps_are_utc_in_any_session(spark):
     want = int(datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc).timestamp() * 1000) + 7
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

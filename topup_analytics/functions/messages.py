@@ -42,13 +42,24 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# A JSON number token as written: optional minus, digits, fraction, exponent.
-_NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A message field that holds a JSON number: the field's name with its colon, and the number as written.
+_NUMBER_FIELD = (
+    '("(?:' + "|".join(name for name, _ in MESSAGE_FIELDS) + r')"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
 
 
 def parse_message(value: Column) -> Column:
-    """Struct of the seven fields (as text) plus ``_corrupt_record``."""
-    return F.from_json(value, MESSAGE_SCHEMA, JSON_OPTIONS)
+    """Struct of the seven fields (as text) plus ``_corrupt_record``.
+
+    The parser re-renders JSON numbers (``29.850`` becomes ``29.85``) and rounds
+    long ones, so numbers in the seven fields are quoted first and read as text.
+    A quote inside a JSON string is escaped, so text that looks like a field is
+    left alone there, and fields of nested objects stay where they are.  Most
+    messages hold strings only; a quick look for a number spares them the rewriting.
+    """
+    quoted = F.when(value.rlike(r":\s*-?[0-9]"), F.regexp_replace(value, _NUMBER_FIELD, '$1"$2"')).otherwise(value)
+    return F.from_json(quoted, MESSAGE_SCHEMA, JSON_OPTIONS)
 
 
 def is_object(value: Column, parsed: Column) -> Column:
@@ -58,28 +69,3 @@ def is_object(value: Column, parsed: Column) -> Column:
     wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", JSON_OPTIONS)
     alone = F.when(value.rlike(r"\}\s*\S"), F.coalesce(F.size(wrapped) == 1, F.lit(False))).otherwise(F.lit(True))
     return one_object & alone
-
-
-def field_text(parsed: Column, json_name: str) -> Column:
-    """A field as the parser gives it: string content, or the JSON text of other values."""
-    return parsed[json_name]
-
-
-def field_literal(value: Column, parsed: Column, json_name: str) -> Column:
-    """A field as written in the message.
-
-    The parser re-renders JSON numbers (``29.850`` becomes ``29.85``), so when the
-    field holds a number its literal is cut from the raw text.  The regular
-    expression only runs for fields whose parsed text looks like a rendered
-    fraction or exponent, and its match is used only when it denotes the same
-    number, so a key nested deeper in the message cannot leak in.
-    """
-    parsed_text = parsed[json_name]
-    literal = F.regexp_extract(
-        value, '"' + json_name + r'"\s*:\s*(' + _NUMBER_TOKEN + r")\s*[,}]", 1
-    )
-    looks_rendered = parsed_text.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & (
-        parsed_text.contains(".") | parsed_text.contains("E")
-    )
-    same_number = literal.try_cast("double") == parsed_text.try_cast("double")
-    return F.when(looks_rendered & (literal != "") & same_number, literal).otherwise(parsed_text)

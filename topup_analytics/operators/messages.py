@@ -39,23 +39,15 @@ REQUEST = "request"
 FIELD_COLUMNS = [column for _, column in msg.MESSAGE_FIELDS]
 
 
-def decode(log: DataFrame, literal: bool = False) -> DataFrame:
+def decode(log: DataFrame) -> DataFrame:
     """Per record: position, ``ingest_ts``, raw ``value``, ``is_object`` and the seven fields.
 
-    Fields are NULL unless the value is one JSON object.  With ``literal`` the
-    fields hold JSON numbers exactly as written; otherwise as the parser renders
-    them, which denotes the same number and is cheaper.
+    Fields are NULL unless the value is one JSON object, and hold JSON numbers as written.
     """
     parsed = msg.parse_message(F.col("value"))
     staged = log.select(*RECORD_KEY, "ingest_ts", "value", parsed.alias("_msg"))
     obj = msg.is_object(F.col("value"), F.col("_msg"))
-    fields = []
-    for json_name, column in msg.MESSAGE_FIELDS:
-        if literal:
-            text = msg.field_literal(F.col("value"), F.col("_msg"), json_name)
-        else:
-            text = msg.field_text(F.col("_msg"), json_name)
-        fields.append(F.when(obj, text).alias(column))
+    fields = [F.when(obj, F.col("_msg")[json_name]).alias(column) for json_name, column in msg.MESSAGE_FIELDS]
     return staged.select(*RECORD_KEY, "ingest_ts", "value", obj.alias("is_object"), *fields)
 
 
@@ -106,7 +98,7 @@ def is_accepted() -> Column:
 def json_decode(log: DataFrame) -> DataFrame:
     """One row per record: is it a JSON object, and its seven fields as written."""
     return (
-        decode(log, literal=True)
+        decode(log)
         .select(*RECORD_KEY, "is_object", *FIELD_COLUMNS)
         .dropDuplicates(RECORD_KEY)
     )
@@ -123,7 +115,7 @@ def rejected_messages(log: DataFrame, cfg: MonitorConfig | None = None) -> DataF
 
 
 def _kind_filter(log: DataFrame, service: str, columns: list[str]) -> DataFrame:
-    decoded = decode(log, literal=True)
+    decoded = decode(log)
     return (
         decoded.where(F.col("service_name") == service)
         .select(*RECORD_KEY, *columns)
@@ -143,34 +135,41 @@ def request_filter(log: DataFrame, cfg: MonitorConfig | None = None) -> DataFram
     return _kind_filter(log, cfg.request_service, FIELD_COLUMNS[1:-1])
 
 
-def accepted_messages(
-    log: DataFrame, cfg: MonitorConfig | None = None, literal: bool = False, dedup: bool = True
-) -> DataFrame:
+def accepted_messages(log: DataFrame, cfg: MonitorConfig | None = None, dedup: bool = True) -> DataFrame:
     """Valid notices and requests as normalised facts, one row per record.
 
     Columns: position, ``ingest_ts``, ``kind``, start-time keys, ``province_code``,
     ``order_id``, ``result_code``, ``start_ts``, ``ok``, ``amount`` (the fee on
     success, else 0) and ``latency_ms`` (end minus start on success, else 0;
-    NULL for requests, which carry no end stamp).  With ``literal`` the text
-    columns keep JSON numbers as written (see :func:`decode`).  Streams pass
-    ``dedup=False`` and bound their own deduplication with a watermark.
+    NULL for requests, which carry no end stamp).  Streams pass ``dedup=False``
+    and remove copies themselves.
     """
     cfg = cfg or MonitorConfig()
-    facts = facts_from_classified(classify(decode(log, literal=literal), cfg), cfg)
+    facts = _facts(classify(decode(log), cfg), cfg)
     # Deduplicating by position (rather than a distinct over every fact
     # column) lets Catalyst prune the columns a result does not use, so the
-    # shuffle carries only the key and the needed facts.
-    return facts.dropDuplicates(RECORD_KEY) if dedup else facts
+    # shuffle carries only the key and the needed facts.  The filter comes
+    # behind it: pushed below the decoding, it would parse each message many times.
+    return _accepted(facts.dropDuplicates(RECORD_KEY) if dedup else facts)
 
 
 def facts_from_classified(classified: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:
     """The accepted rows of a classified frame as normalised facts (no deduplication)."""
-    cfg = cfg or MonitorConfig()
+    return _accepted(_facts(classified, cfg or MonitorConfig()))
+
+
+def _accepted(facts: DataFrame) -> DataFrame:
+    return facts.where("_accepted").drop("_accepted")
+
+
+def _facts(classified: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    """Every row as facts, with ``_accepted`` for those that count."""
     ok = F.when(F.col("bussiness_rst") == cfg.success_code, 1).otherwise(0)
     zero_amount = F.lit(0).cast(AMOUNT_TYPE)
     latency = F.unix_millis("end_ts") - F.unix_millis("start_ts")
-    return classified.where(is_accepted()).select(
+    return classified.select(
         *RECORD_KEY,
+        is_accepted().alias("_accepted"),
         "ingest_ts",
         "kind",
         stamps.date_key(F.col("request_id")).alias("req_date"),

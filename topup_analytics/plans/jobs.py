@@ -192,7 +192,7 @@ def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = messages.accepted_messages(_log(spark, data_dir), MonitorConfig(), literal=True)
+    facts = messages.accepted_messages(_log(spark, data_dir), MonitorConfig())
     return analysis.failure_code_breakdown(facts)
 
 
