@@ -185,6 +185,17 @@ def test_statistics_and_rules(spark, docs):
     assert decision_list.with_verdict(docs, []).where("doc_id = 12 AND kept").count() == 0
 
 
+def test_rules_are_precise_at_the_labels_own_class_ratio(spark, monkeypatch):
+    monkeypatch.setattr(decision_list, "PER_CLASS", 300)
+    short, long = (" ".join(a * 2 + b * n for a in "abcdef" for b in "ghijkl") for n in (2, 6))
+    # Made up: 300 bad texts and 50 of 3,300 good ones have long words, so "long words" is 86 % precise.
+    rows = [(i, long if i < 350 else short, int(i >= 300)) for i in range(3600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    assert decision_list.fit(docs, docs.select("doc_id", "label")) == []
+    clear = docs.where("doc_id < 300 OR doc_id >= 350")
+    assert len(decision_list.fit(clear, clear.select("doc_id", "label"))) == 1
+
+
 def test_compression_scores_held_out_texts(spark):
     texts = [(i, word_text(i, 150) if i % 2 else word_text(i, 150).upper() + "!!") for i in range(200)]
     docs = spark.createDataFrame([*texts, (200, ""), (201, None)], "doc_id long, text string")

@@ -21,3 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, where: C
     ]
     chosen = reduce(DataFrame.unionByName, picked).groupBy("doc_id").agg(F.min("label").alias("label"))
     return docs.drop("label").join(F.broadcast(chosen), "doc_id")
+
+
+def class_weights(labels: DataFrame, per_class: int) -> dict[int, float]:
+    """How many labelled documents each one in ``labelled_sample`` stands for, by label."""
+    counts = labels.where("doc_id IS NOT NULL").groupBy(F.col("label").cast("int").alias("label")).count().collect()
+    return {r["label"]: max(1.0, r["count"] / per_class) for r in counts}
