@@ -219,6 +219,39 @@ def test_licence_notices(docs):
     assert [(r.doc_id, r.licence) for r in licence_notices(docs).collect()] == [(16, "MIT")]
 
 
+def test_licence_texts_in_common_layouts(spark):
+    apache = """# Copyright 2020 Jane Doe
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+
+#     http://www.apache.org/licenses/LICENSE-2.0
+
+# Unless required by applicable law or agreed to in writing, software"""
+    bsd = """Copyright (c) 2020, Jane Doe. All rights reserved.
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    terms = """  You may not impose any further restrictions on the exercise of the
+rights granted or affirmed under this License.  For example, you may
+not impose a license fee, royalty, or other charge for exercise of
+rights granted under this License, and you may not initiate litigation
+(including a cross-claim or counterclaim in a lawsuit) alleging that
+any patent claim is infringed by making, using, selling, offering for
+sale, or importing the Program or any portion of it."""
+    # Made-up holder of the rights.
+    texts = [apache, bsd, gpl, "Copyright 2020 Jane Doe. Licensed under CC BY 4.0.", "All rights reserved. See the list.", terms]
+    found = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = {(0, "Apache-2.0"), (1, "BSD"), (2, "GPL-3.0-or-later"), (3, "CC-BY-4.0"), (5, "GPL-3.0-only")}
+    assert {(r.doc_id, r.licence) for r in found} == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
