@@ -211,6 +211,8 @@ def test_main_text(spark):
     assert main_text(page) == "Title & more\n\nOne bold word. Next"
     plain = f"<div><a href=/>x</a><a href=/>y</a><a href=/>z</a></div><p>{word_text(1, 80)}</p><p>{word_text(2, 80)}</p>"
     assert main_text(plain) == f"{word_text(1, 80)}\n\n{word_text(2, 80)}"
+    teasers = "".join(f"<article><a href=/{i}><img><b>Read</b> <i>this</i></a></article>" for i in range(6))
+    assert main_text(f"<div><p>{word_text(1, 80)}</p><p>{word_text(2, 80)}</p></div>{teasers}") == main_text(plain)
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p")], "page_id long, html string")
     assert [(r.text, r.n_chars) for r in with_main_text(pages).collect()] == [("", 0)] * 3
 

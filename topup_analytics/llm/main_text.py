@@ -4,13 +4,15 @@ The standard library's parser streams a page's events. Text between block tags
 forms a line; a line's ratio is its text length over the tags in it. Ratios are
 smoothed along the page with a Gaussian, and neighbouring lines above a
 threshold cluster into content regions. Elements that by name never hold an
-article (menus, adverts, forms and so on) are skipped, and a page that marks its
-article has that as its one region.
+article (menus, adverts, forms and so on) are skipped. Elements that a page marks
+as articles are its regions instead, unless the clusters hold a longer text outside
+them: then the marks are on something else, such as teasers.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -48,20 +50,20 @@ ARTICLES = frozenset(["article", "main"])
 
 
 class Lines(HTMLParser):
-    """The lines of a page: text, number of tags, and whether the page marks it as its article's."""
+    """The lines of a page: text, number of tags, and the number of the marked article it is in, or 0."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []
-        self.skipping = self.inside = 0
-        self.lines: list[tuple[str, int, bool]] = []
+        self.skipping = self.inside = self.articles = 0
+        self.lines: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.inside > 0))
+            self.lines.append((text, self.tags, self.articles if self.inside else 0))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,6 +82,7 @@ class Lines(HTMLParser):
         article = tag in ARTICLES and not skipped and not self.skipping
         self.open.append((tag, skipped, article))
         self.skipping += skipped
+        self.articles += article and not self.inside
         self.inside += article
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,17 +106,22 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def content_lines(lines: list[tuple[str, int, bool]]) -> list[str]:
+def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
     """The lines of the page's content regions, in page order."""
-    marked = [text for text, _, inside in lines if inside]
-    if marked or not lines:
-        return marked
+    if not lines:
+        return []
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines], float)
     reach = np.arange(-int(3 * SIGMA), int(3 * SIGMA) + 1)
     weight = np.exp(-(reach**2) / (2 * SIGMA**2))
     smooth = np.convolve(ratio, weight)[len(reach) // 2 :][: len(ratio)]
     smooth /= np.convolve(np.ones_like(ratio), weight)[len(reach) // 2 :][: len(ratio)]
     chosen = (smooth >= THRESHOLD * ratio.mean()) & (ratio >= LINKS)
+    sizes = Counter()
+    for (text, _, article), dense in zip(lines, chosen.tolist(), strict=True):
+        sizes[article] += len(text) if article or dense else 0
+    outside = sizes.pop(0, 0)
+    if sizes and max(sizes.values()) >= outside:
+        return [text for text, _, article in lines if article]
     return [lines[i][0] for i in np.flatnonzero(chosen)]
 
 
