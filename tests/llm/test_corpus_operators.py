@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topup_analytics.llm import compression_quality, decision_list
 from topup_analytics.llm.bag_minhash import signatures
 from topup_analytics.llm.components import components
@@ -89,6 +90,14 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.group_id for r in got.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 6, 7: 7, 8: 7}
 
 
+def test_one_row_stays_of_repeated_and_unnamed_near_duplicates(spark):
+    a, b, c = (word_text(i, 60) for i in (40, 41, 42))
+    rows = [(5, a), (3, a), (3, a), (None, a), (None, b), (None, b), (7, c), (7, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(3, a), (None, b), (7, c)])
+
+
 def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
     draw = random.Random(8)
     base = [*word_text(9, 120).split(), *["again"] * 20, *word_text(10, 60).split()]
