@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_analytics.llm import compression_quality, decision_list
+from topup_analytics.llm.byte_pairs import decoded_text, token_ids
 from topup_analytics.llm.decontamination import benchmark_overlap
 from topup_analytics.llm.licences import licence_notices
 from topup_analytics.llm.line_dedup import without_frequent_lines
@@ -19,9 +20,13 @@ from topup_analytics.llm.main_text import with_main_text
 from topup_analytics.llm.near_duplicates import near_duplicate_groups
 from topup_analytics.llm.packing import packed_sequences
 from topup_analytics.llm.passage_dedup import without_repeated_passages
+from topup_analytics.llm.ranked_search import ranked_documents
 from topup_analytics.llm.sharding import interleaved_shards
 from topup_analytics.llm.tables import filled, read
 
+#: Byte-level BPE vocabulary within the folder of tokenizers.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def _sha256(text: str) -> Column:
     return F.sha2(filled(text), 256).alias("kept_sha256")
@@ -116,3 +121,24 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return ranked_documents(docs, read(spark, data_dir, "benchmark"), top=10)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text that they decode to, as digests.
+
+    The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = read(spark, data_dir, "documents").select("doc_id", token_ids("text", vocabulary).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoded_text("ids", vocabulary), 256).alias("decoded_sha256"),
+    )

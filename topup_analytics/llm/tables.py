@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 #: Columns that identify a document row: hashes of its id and text, never null.
@@ -47,3 +47,16 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     every array element; one that is itself a lambda's argument is not.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def blocks(df: DataFrame, n_bytes: int, text: str = "text") -> Iterator[list[Row]]:
+    """The rows in blocks of about ``n_bytes`` of text, read one partition after another as they are asked for."""
+    block, size = [], 0
+    for row in df.toLocalIterator():
+        block.append(row)
+        size += len(row[text] or "")
+        if size >= n_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
