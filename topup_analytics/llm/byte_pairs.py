@@ -21,8 +21,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: How a text is split into words before bytes merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How a text is split into words before bytes merge, given classes of letters, digits and white space.
+SPLIT = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{Z}{L}{N}]+|[{Z}]+(?![^{Z}])|[{Z}]+"
 #: Characters of a text that are split into words at once.
 PART = 1 << 20
 #: Encoded words that a task remembers.
@@ -31,10 +31,11 @@ REMEMBERED = 400_000
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
-def _any_of(codes: list[int]) -> re.Pattern:
-    """A pattern for any one of the characters with these codes, given in order."""
-    ranges = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return re.compile("[" + "".join(f"{re.escape(chr(r[0]))}-{re.escape(chr(r[-1]))}" for r in ranges) + "]")
+def _class(characters: Iterable[str]) -> str:
+    """These characters, given in order, as ranges of a regular expression's character class."""
+    codes = [ord(c) for c in characters]
+    ranges = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1) if codes else []
+    return "".join(f"{re.escape(chr(r[0]))}-{re.escape(chr(r[-1]))}" for r in ranges)
 
 
 class Vocabulary:
@@ -65,21 +66,27 @@ class Vocabulary:
         for token in self.ids:
             lengths.setdefault(token[-2:], {1}).add(len(token))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
-        self.stays_apart = lru_cache(1 << 17)(self._stays_apart)
+        self.stays_apart = lru_cache(1 << 18)(self._stays_apart)
 
-        self.split = regex.compile(SPLIT)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.not_letters = self._not_letters(path)
 
-    def _not_letters(self, path: str) -> re.Pattern | None:
+        # The library's own classes. Spelt out, those of the first 65,536 characters are looked up in a table.
+        plain = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+        symbols = self._symbols(path)
+        classes = {name: _class(c for c in regex.findall(rf"\p{{{name}}}", plain) if c not in symbols) for name in "LN"}
+        self.split = re.compile(SPLIT.format(**classes, Z=_class(regex.findall(r"\s", plain))))
+        self.rare = re.compile("[\U00010000-\U0010ffff]")
+        self.split_rare = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", Z=r"\s"))
+        self.rare_symbols = {ord(c): 0xFFFF for c in symbols}
+
+    def _symbols(self, path: str) -> set[str]:
         """Letters and digits of newer Unicode versions, which the file's library takes for symbols."""
         from tokenizers import Tokenizer
 
         split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
         # A symbol joins the exclamation mark before it, a letter or digit does not.
-        symbols = [word[1:] for start in range(0, len(known), 1000) for word in self._joined(split, known[start : start + 1000])]
-        return _any_of(sorted(map(ord, symbols))) if symbols else None
+        return {word[1:] for start in range(0, len(known), 1000) for word in self._joined(split, known[start : start + 1000])}
 
     @staticmethod
     def _joined(split, characters: list[str]) -> Iterator[str]:
@@ -147,10 +154,10 @@ class Vocabulary:
         if self.at_special and self.at_special.search(text):
             pieces = self.at_special.split(text)
             return [w for p in pieces for w in ([p] if p in self.special else self.words(p))]
-        if self.not_letters is None or text.isascii() or not self.not_letters.search(text):
+        if text.isascii() or not self.rare.search(text):
             return self.split.findall(text)
-        shape = self.not_letters.sub("\uffff", text)
-        return [text[m.start() : m.end()] for m in self.split.finditer(shape)]
+        shape = text.translate(self.rare_symbols)
+        return [text[m.start() : m.end()] for m in self.split_rare.finditer(shape)]
 
 
 @lru_cache(maxsize=2)
