@@ -68,8 +68,19 @@ def pivots(places: list[int], costs: list[int]) -> tuple[int, int]:
     return best[1]
 
 
+def _halves(fixed: str, rest: str) -> Iterator[str]:
+    """Keys that a word shares with those that have an equal ``fixed`` part and one edit in the ``rest``.
+
+    Whichever half of the shorter rest the edit spares is part of the key, so keys stay rare however many words there are.
+    """
+    for shorter in (len(rest) - 1, len(rest)):
+        half = max(shorter, 0) // 2
+        yield f"{fixed} {shorter} {rest[:half]}-"
+        yield f"{fixed} {shorter} -{rest[len(rest) - half :]}"
+
+
 def _grams(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
-    """The gram prefix of every word by both keys: the word up to and with a bigram, and from it on."""
+    """The gram prefix of every word by its keys: the part up to and with a bigram, or from it on, is equal."""
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +92,8 @@ def _grams(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
                 places = [i for i, rank in enumerate(ranks) if rank <= last]
                 chosen = pivots(places, [ranks[i][0] for i in places])
                 for i in places:
-                    rows.append((word, f"{word[: i + 2]}-", i in chosen))
-                    rows.append((word, f"-{word[i:]}", i in chosen))
+                    keys = *_halves(f"{word[: i + 2]}>", word[i + 2 :]), *_halves(f"<{word[i:]}", word[:i])
+                    rows += [(word, key, i in chosen) for key in keys]
             columns = zip(*rows, strict=True) if rows else ([], [], [])
             types = (pa.string(), pa.string(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
