@@ -28,6 +28,7 @@ from topup_analytics.operators.messages import NOTICE, accepted_messages
 from topup_analytics.plans.monitor import MonitorOutputs, process_batch
 from topup_analytics.sinks.store import BatchTableStore
 from topup_analytics.sources.log import RECORD_KEY
+from topup_analytics.streaming.seen import unseen_records
 
 LIVE_TRIGGER = {"processingTime": "3 seconds"}
 
@@ -42,15 +43,6 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict, mode: str = "
     )
 
 
-def dedup_copies(stream: DataFrame) -> DataFrame:
-    """Drop re-read copies of a record (same topic, partition, offset), however late or in whichever batch they come.
-
-    No watermark bounds the state, since partitions may lag behind each other by
-    any time: it holds one key per record.  Use the RocksDB state store for long runs.
-    """
-    return stream.dropDuplicates(RECORD_KEY)
-
-
 def resume_from_positions(stream: DataFrame, positions: DataFrame, max_partitions: int = 100_000) -> DataFrame:
     """Records at or after each partition's stored position; partitions without one yield nothing.
 
@@ -86,7 +78,7 @@ def start_monitor(
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, dim, outputs, cfg)
 
-    return _start(dedup_copies(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
+    return _start(unseen_records(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
 
 
 # ---- raw records ------------------------------------------------------------------
@@ -131,7 +123,7 @@ def start_delta_report(
         facts = accepted_messages(batch, cfg)
         store.write(name, report(facts), batch_id)
 
-    return _start(dedup_copies(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
+    return _start(unseen_records(stream), handle, checkpoint, trigger or LIVE_TRIGGER)
 
 
 def summed_deltas(store: BatchTableStore, name: str, keys: list[str], measures: list[str]) -> DataFrame:
@@ -158,7 +150,7 @@ def start_running_totals(
     date.  The state is one row per date.
     """
     cfg = cfg or MonitorConfig()
-    facts = accepted_messages(dedup_copies(stream), cfg, dedup=False)
+    facts = accepted_messages(unseen_records(stream), cfg, dedup=False)
     totals = reports.notice_daily_totals(facts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -196,7 +188,7 @@ def start_all_time_top10(
     """
     cfg = cfg or MonitorConfig()
     dim = dim.cache()
-    facts = accepted_messages(dedup_copies(stream), cfg, dedup=False)
+    facts = accepted_messages(unseen_records(stream), cfg, dedup=False)
     totals = reports.notice_province_totals(facts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
