@@ -25,6 +25,8 @@ FRAGMENTS: dict[str, list[str]] = {
     "sink_daily_counters": ["counter_deltas"],
     "sink_minute_counters": ["counter_deltas"],
     "notice_counters_job": ["counter_deltas"],
+    "counter_reconciliation": ["counter_deltas"],
+    "failure_rate_alerts": ["hourly_notices"],
     "sink_offset_ledger": ["stored_positions"],
     "stream_resume": ["stored_positions"],
     "monitor_restart": ["stored_positions"],

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topup_analytics.config import MonitorConfig
 from topup_analytics.operators import facts as fv
-from topup_analytics.operators import analysis, messages, reports
+from topup_analytics.operators import analysis, health, messages, reports
 from topup_analytics.plans.tables import MonitorTables
+from topup_analytics.scratch import written
+from topup_analytics.sinks import counters
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,3 +228,27 @@ def late_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.hourly_volume_forecast(_facts(spark, data_dir))
+
+
+# ---- health of gateways, reports and counters --------------------------------
+
+
+def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.failure_rate_alerts(_facts(spark, data_dir))
+
+
+def province_silence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = _facts(spark, data_dir).select("kind", "province_code", "start_ts", "ok")
+    return health.province_silence_periods(written(facts, "timed-facts"))
+
+
+def daily_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.daily_report_restatement(_facts(spark, data_dir))
+
+
+def province_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.province_latency_profile(_facts(spark, data_dir))
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counters.reconcile_counters(MonitorTables(data_dir).counters(spark), _facts(spark, data_dir))

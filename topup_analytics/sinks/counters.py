@@ -100,3 +100,15 @@ def read_merged_counters(store: BatchTableStore, snapshot: DataFrame, prefix: st
         )
     return merge_counters(snapshot, deltas, prefix)
 
+
+def reconcile_counters(snapshot: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each stored daily and minute-of-hour counter beside its value recomputed from ``facts``.
+
+    ``difference`` is above 0 where the store counted too much, for example a batch
+    twice, and below 0 where it lost some. A counter that one side lacks is null there.
+    """
+    stored = snapshot.where(F.col("hash_key").rlike("^[AB]-")).select("hash_key", "field", F.col("value").alias("stored_value"))
+    recomputed = counter_deltas(facts).select("hash_key", "field", F.col("delta").cast("bigint").alias("log_value"))
+    return stored.join(recomputed, ["hash_key", "field"], "full").withColumn(
+        "difference", F.col("stored_value") - F.col("log_value")
+    )
