@@ -18,6 +18,7 @@ from topup_analytics.sinks.store import BatchTableStore
 
 RUNS = [
     "monitor_backfill_reports",
+    "rejected_messages",
     "sink_jdbc_reports",
     "sink_daily_counters",
     "sink_minute_counters",
@@ -76,3 +77,14 @@ def test_money_truncated_once_after_summing(spark, scratch_dir):
     snapshot = spark.createDataFrame([("A-20250601", "money", 10)], "hash_key string, field string, value long")
     merged = counters.merge_counters(snapshot, deltas).collect()
     assert [(r.hash_key, r.field, r.value) for r in merged] == [("A-20250601", "money", 9)]
+
+
+def test_a_smaller_replay_leaves_no_old_rows(spark, sf0001, scratch_dir):
+    store = BatchTableStore(spark, scratch_dir)
+    facts = accepted_messages(MonitorTables(sf0001).log(spark)).cache()
+    archive.write_archive(store, facts, 0)
+    archive.write_archive(store, facts.where("req_date = '20250603'"), 1)
+    fewer = facts.where("req_date = '20250602'")
+    archive.write_archive(store, fewer, 0)
+    assert archive.read_archive_batch(store, 0).count() == fewer.count() > 0
+    assert {r.req_date for r in archive.read_archive_batch(store, 1).select("req_date").distinct().collect()} == {"20250603"}

@@ -49,6 +49,15 @@ _NUMBER_FIELD = (
 )
 
 
+def computed_here(value: Column) -> Column:
+    """``value``, computed only where it is selected.
+
+    The optimiser copies cheap-looking expressions into the filters that use them and runs
+    those first. It leaves alone what may be random, so a random number that decides nothing keeps costly steps single.
+    """
+    return F.when(F.rand(0) + 1 > 0, value)
+
+
 def parse_message(value: Column) -> Column:
     """Struct of the seven fields (as text) plus ``_corrupt_record``.
 

@@ -45,10 +45,11 @@ def decode(log: DataFrame) -> DataFrame:
     Fields are NULL unless the value is one JSON object, and hold JSON numbers as written.
     """
     parsed = msg.parse_message(F.col("value"))
-    staged = log.select(*RECORD_KEY, "ingest_ts", "value", parsed.alias("_msg"))
-    obj = msg.is_object(F.col("value"), F.col("_msg"))
-    fields = [F.when(obj, F.col("_msg")[json_name]).alias(column) for json_name, column in msg.MESSAGE_FIELDS]
-    return staged.select(*RECORD_KEY, "ingest_ts", "value", obj.alias("is_object"), *fields)
+    staged = log.select(*RECORD_KEY, "ingest_ts", "value", msg.computed_here(parsed).alias("_msg"))
+    obj = msg.computed_here(msg.is_object(F.col("value"), F.col("_msg")))
+    staged = staged.withColumn("is_object", obj)
+    fields = [F.when(F.col("is_object"), F.col("_msg")[name]).alias(column) for name, column in msg.MESSAGE_FIELDS]
+    return staged.select(*RECORD_KEY, "ingest_ts", "value", "is_object", *fields)
 
 
 def message_kind(service_name: Column, cfg: MonitorConfig) -> Column:
@@ -87,7 +88,7 @@ def classify(decoded: DataFrame, cfg: MonitorConfig | None = None) -> DataFrame:
         )
         .when(F.col("bussiness_rst").isNull(), F.lit("missing_result"))
     )
-    return with_cols.select("*", reason.alias("reason"))
+    return with_cols.select("*", msg.computed_here(reason).alias("reason"))
 
 
 def is_accepted() -> Column:

@@ -1,9 +1,9 @@
 """Replay-safe tables written once per micro-batch.
 
-Each table is a Parquet directory partitioned by ``batch_id``.  A batch's rows
-overwrite only that batch's partition (dynamic partition overwrite), so a batch
-delivered again after a failure replaces its earlier rows instead of adding a
-second copy, while other batches stay untouched.
+Each table is a Parquet directory partitioned by ``batch_id`` first.  Writing a
+batch replaces that batch's whole folder, so a batch delivered again after a
+failure replaces all of its earlier rows, even if it now has fewer dates, while
+other batches stay untouched.
 
 For relational targets, :func:`write_jdbc` appends with Spark's JDBC writer
 after the caller's ``delete_batch`` statement removed that batch's rows.
@@ -33,17 +33,10 @@ class BatchTableStore:
 
     def write(self, name: str, df: DataFrame, batch_id: int, extra_partitions: list[str] | None = None) -> None:
         """Replace batch ``batch_id`` of table ``name`` with ``df``, which may be empty."""
-        if not extra_partitions:
-            df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COLUMN}={int(batch_id)}")
-            return
-        tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        partitions = [*extra_partitions, BATCH_COLUMN]
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.path(name))
-        )
+        writer = df.write.mode("overwrite")
+        if extra_partitions:
+            writer = writer.partitionBy(*extra_partitions)
+        writer.parquet(f"{self.path(name)}/{BATCH_COLUMN}={int(batch_id)}")
 
     def exists(self, name: str) -> bool:
         """Whether table ``name`` has been written (works on any file system Spark reads)."""
