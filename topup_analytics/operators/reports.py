@@ -101,9 +101,12 @@ def notice_minute_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def notice_province_rank(facts: DataFrame) -> DataFrame:
-    """Every province code numbered by orders descending, ties by code."""
-    ranked = ranking.rank_all(notice_province_totals(facts), "order_count", "province_code")
+def rank_provinces(totals: DataFrame) -> DataFrame:
+    """Every province code numbered by orders descending, ties by code.
+
+    ``totals`` (see :func:`notice_province_totals`) is read twice; give a stored table where the facts are dear.
+    """
+    ranked = ranking.rank_all(totals, "order_count", "province_code")
     return ranked.select("rank", "province_code", "order_count", "success_count")
 
 

@@ -16,12 +16,18 @@ from topup_analytics.operators import analysis, health, messages, reports
 from topup_analytics.plans.tables import MonitorTables
 from topup_analytics.scratch import written
 from topup_analytics.sinks import counters
+from topup_analytics.sources.log import RECORD_KEY
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.accepted_messages(MonitorTables(data_dir).log(spark), MonitorConfig())
 
 
+def _stored_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the facts, written once, for results that read them several times."""
+    return written(_facts(spark, data_dir).select("kind", *columns), "narrow-facts")
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return MonitorTables(data_dir).log(spark)
 
@@ -122,7 +128,8 @@ def notice_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notice_province_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.notice_province_rank(_facts(spark, data_dir))
+    totals = reports.notice_province_totals(_facts(spark, data_dir))
+    return reports.rank_provinces(written(totals, "province-totals"))
 
 
 def notice_province_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +176,7 @@ def request_notice_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.orphan_requests(_facts(spark, data_dir))
+    return analysis.orphan_requests(_stored_facts(spark, data_dir, *RECORD_KEY, "order_id", "req_date", "ok"))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +206,8 @@ def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.latency_outliers(_facts(spark, data_dir))
+    facts = _stored_facts(spark, data_dir, *RECORD_KEY, "req_date", "order_id", "ok", "latency_ms")
+    return analysis.latency_outliers(facts)
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +219,7 @@ def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_province_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_province_heavy_hitters(_facts(spark, data_dir))
+    return analysis.approx_province_heavy_hitters(_stored_facts(spark, data_dir, "province_code"))
 
 
 def dedup_order_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +235,7 @@ def late_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.hourly_volume_forecast(_facts(spark, data_dir))
+    return analysis.hourly_volume_forecast(_stored_facts(spark, data_dir, "province_code", "req_date", "req_hour"))
 
 
 # ---- health of gateways, reports and counters --------------------------------
@@ -238,8 +246,7 @@ def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_silence_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _facts(spark, data_dir).select("kind", "province_code", "start_ts", "ok")
-    return health.province_silence_periods(written(facts, "timed-facts"))
+    return health.province_silence_periods(_stored_facts(spark, data_dir, "province_code", "start_ts", "ok"))
 
 
 def daily_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
