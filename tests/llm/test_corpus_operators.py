@@ -226,6 +226,26 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in with_main_text(pages).collect()] == [("", 0)] * 3
 
 
+BODY = "".join(f"<p>{word_text(i, 40)}</p>" for i in range(3))
+BODY_TEXT = "\n\n".join(word_text(i, 40) for i in range(3))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='page with-sidebar'><nav>Menu</nav>{BODY}<div class=sidebar>Buy this</div></div>",
+        f"<div class='social-science'>{BODY}</div><div class='cookie-notice'>We use cookies</div>",
+        f"{BODY}<div id='reader-comments'>{BODY * 3}</div>",
+        f"<div class='cookie-notice'>{BODY * 3}</div><article>{BODY}</article>",
+        f"<p class='ad'>Buy now{BODY.replace('</p>', '')}",
+        f"<ul><li class=share>Share{BODY.replace('</p>', '').replace('<p>', '<li>')}</ul>",
+        f"<table><tr class=ad><td>Buy now<tr>{BODY.replace('</p>', '').replace('<p>', '<td>')}</table>",
+    ],
+)
+def test_main_text_of_pages_with_odd_names_and_open_tags(page):
+    assert main_text(page) == BODY_TEXT
+
+
 def test_licence_notices(docs):
     assert [(r.doc_id, r.licence) for r in licence_notices(docs).collect()] == [(16, "MIT")]
 

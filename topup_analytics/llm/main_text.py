@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events. Text between block tags
 forms a line; a line's ratio is its text length over the tags in it. Ratios are
 smoothed along the page with a Gaussian, and neighbouring lines above a
-threshold cluster into content regions. Elements that by name never hold an
-article (menus, adverts, forms and so on) are skipped. Elements that a page marks
+threshold cluster into content regions. Elements that never hold an article
+(menus, forms, comments and so on) are skipped; those that only have a name like
+an advert or a sidebar are too, unless they hold most of the page's text. Elements that a page marks
 as articles are its regions instead, unless the clusters hold a longer text outside
 them: then the marks are on something else, such as teasers.
 """
@@ -31,21 +32,38 @@ LINKS = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 "
-    "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
+    "h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that hold no text of an article.
 SKIPPED = frozenset(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
-#: Words in a class, id or role that mark such an element.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
-    r"disqus|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|"
-    r"related|replies|responses|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)"
-    r"(?:$|[\s_-]|\d)",
-    re.IGNORECASE,
+#: Open elements that a new one ends, and those within which they may stay open.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
+
+
+def _named(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[_-])(?:{words})(?:$|[_-]|\d)", re.IGNORECASE)
+
+
+#: Words in a class, id or role of an element that hardly holds an article.
+DOUBTFUL_NAMES = _named(
+    "ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|consent|contentinfo|cookies?|footer|header|masthead|"
+    "menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|search|share|sharing|"
+    "sidebar|social|sponsor|sponsored|subscribe|toolbar|widget"
 )
+#: Words that mark readers' comments, which may be longer than the article.
+COMMENT_NAMES = _named("comments?|disqus|replies|responses")
+#: Beginnings of names that tell what stands beside the text, such as ``with-sidebar``.
+LAYOUT_NAMES = ("with-", "without-", "has-", "no-")
 ARTICLES = frozenset(["article", "main"])
 
 
@@ -54,33 +72,63 @@ class Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.skipping = self.inside = self.articles = 0
-        self.lines: list[tuple[str, int, int]] = []
-        self.parts: list[str] = []
-        self.tags = 0
+        self.open: list[tuple[str, bool, bool, int]] = []
+        self.names: Counter[str] = Counter()
+        self.skipping = self.inside = self.articles = self.tags = 0
+        # Elements with doubtful names: the one around each, and the one that the parser is in; 0 is the page.
+        self.around, self.doubtful = [0], 0
+        self.parts: list[tuple[int, str]] = []
+        self.lines: list[tuple[list[tuple[int, str]], int, int]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, self.articles if self.inside else 0))
+        if self.parts:
+            self.lines.append((self.parts, self.tags, self.articles if self.inside else 0))
         self.parts, self.tags = [], 0
 
+    def end_element(self, tag: str) -> None:
+        """End the innermost open ``tag`` and all that is open in it."""
+        name = None
+        while name != tag:
+            name, skipped, article, self.doubtful = self.open.pop()
+            self.names[name] -= 1
+            self.skipping -= skipped
+            self.inside -= article
+
+    def end_before(self, tag: str) -> None:
+        """End the elements that can't hold ``tag``, although the page doesn't end them."""
+        if tag in BLOCKS and self.names["p"]:
+            self.end_element("p")
+        ended, within = ENDED_BY.get(tag, ((), ()))
+        if any(self.names[name] for name in ended):
+            for name, *_ in reversed(self.open):
+                if name in within:
+                    break
+                if name in ended:
+                    self.end_element(name)
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+        self.end_before(tag)
         self.tags += 1
         if tag in VOID:
             if tag == "br":
-                self.parts.append(" ")
+                self.handle_data(" ")
             return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).split()
+        names = [name for name in names if not name.lower().startswith(LAYOUT_NAMES)]
         skipped = tag in SKIPPED and not (tag == "header" and self.inside and not self.skipping)
-        skipped = skipped or (tag not in ("html", "body", *ARTICLES) and bool(SKIPPED_NAMES.search(names)))
-        if tag == "article" and re.search(r"comment|reply", names, re.IGNORECASE):
+        if tag not in ("html", "body", *ARTICLES):
+            skipped = skipped or any(map(COMMENT_NAMES.search, names))
+        if tag == "article" and re.search(r"comment|reply", " ".join(names), re.IGNORECASE):
             skipped = True
         article = tag in ARTICLES and not skipped and not self.skipping
-        self.open.append((tag, skipped, article))
+        self.open.append((tag, skipped, article, self.doubtful))
+        self.names[tag] += 1
+        if tag not in ("html", "body", *ARTICLES) and any(map(DOUBTFUL_NAMES.search, names)):
+            self.around.append(self.doubtful)
+            self.doubtful = len(self.around) - 1
         self.skipping += skipped
         self.articles += article and not self.inside
         self.inside += article
@@ -93,17 +141,33 @@ class Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        if tag in (name for name, _, _ in self.open):
-            while True:
-                name, skipped, article = self.open.pop()
-                self.skipping -= skipped
-                self.inside -= article
-                if name == tag:
-                    break
+        if self.names[tag]:
+            self.end_element(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.parts.append(data)
+            self.parts.append((self.doubtful, data))
+
+    def kept(self) -> list[tuple[str, int, int]]:
+        """The lines without the text of doubtful elements.
+
+        Such an element stays if it holds most of the page's text, and some of the marked articles' if there are any.
+        """
+        size = np.zeros((len(self.around), 2), np.int64)
+        for parts, _, article in self.lines:
+            for element, text in parts:
+                size[element] += len("".join(text.split())) * np.array([1, article > 0])
+        for element in range(len(size) - 1, 0, -1):
+            size[self.around[element]] += size[element]
+        likely = (2 * size[:, 0] > size[0, 0]) & ((size[:, 1] > 0) | (size[0, 1] == 0))
+        keep = [True]
+        for element in range(1, len(size)):
+            keep.append(keep[self.around[element]] and bool(likely[element]))
+        joined = (
+            (" ".join("".join(text for element, text in parts if keep[element]).split()), tags, article)
+            for parts, tags, article in self.lines
+        )
+        return [line for line in joined if line[0]]
 
 
 def content_lines(lines: list[tuple[str, int, int]]) -> list[str]:
@@ -131,13 +195,14 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return "\n\n".join(content_lines(parser.lines))
+    return "\n\n".join(content_lines(parser.kept()))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of the whole ``html``, and its length ``n_chars``.
 
-    Null and empty pages have an empty text. Repeated rows and extra columns pass through.
+    Null and empty pages have an empty text. Repeated rows and extra columns pass
+    through, but for columns named ``text`` and ``n_chars``, which are replaced.
     """
 
     @F.pandas_udf("string")
