@@ -17,6 +17,7 @@ from topup_analytics.llm.byte_pairs import Encoder, decoded_text, token_ids
 from topup_analytics.llm.jobs import TOKENIZER_FILE
 from topup_analytics.llm.ranked_search import ranked_documents
 from topup_analytics.llm.spelling import pivots, spelling_variants
+from topup_analytics.llm.tokens import token_ids as packing_ids
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -47,6 +48,13 @@ def test_token_ids_are_those_of_the_library_and_decode_to_the_text(spark, vocabu
         assert row.back == (row.text or "") and row.tokens == "clash"
 
 
+def test_packing_uses_the_same_ids(vocabulary):
+    known = Tokenizer.from_file(vocabulary)
+    for text in odd_texts()[:-1]:
+        ids = packing_ids(text, os.path.dirname(vocabulary)).tolist()
+        assert ids == known.encode(text, add_special_tokens=False).ids
+
+
 def test_broken_characters_and_unknown_ids_are_decoded(spark, vocabulary):
     known = Tokenizer.from_file(vocabulary)
     first_half = known.encode("漢", add_special_tokens=False).ids[:1]
