@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SPLIT = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{Z}{L}{N}]+|[{Z}]+(?![^{Z}])|[{Z}]+"
 #: Characters of a text that are split into words at once.
 PART = 1 << 20
+#: Texts whose ids are turned into an array at once.
+ROWS = 1024
 #: Encoded words that a task remembers.
 REMEMBERED = 400_000
 #: Bytes that stand for themselves in a vocabulary file; the others are written as characters from 256 on.
@@ -38,6 +40,17 @@ def _class(characters: Iterable[str]) -> str:
     return "".join(f"{re.escape(chr(r[0]))}-{re.escape(chr(r[-1]))}" for r in ranges)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """What each id of the vocabulary file ``path`` stands for; all that decoding needs."""
+    with open(path, encoding="utf-8") as lines:
+        spec = json.load(lines)
+    others = [b for b in range(256) if b not in PRINTABLE]
+    byte = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
+    tokens = {i: bytes(map(byte.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+    return tokens | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -45,12 +58,9 @@ class Vocabulary:
         self.path = path
         with open(path, encoding="utf-8") as lines:
             spec = json.load(lines)
-        others = [b for b in range(256) if b not in PRINTABLE]
-        byte = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.bytes = {i: bytes(map(byte.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
-        self.ids = {token: i for i, token in self.bytes.items()}
+        self.bytes = token_bytes(path)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.bytes |= {i: token.encode() for token, i in self.special.items()}
+        self.ids = {token: i for i, token in self.bytes.items() if i not in self.special.values()}
 
         # When two tokens merge, and from which two each merged token comes.
         self.merges: dict[tuple[int, int], int] = {}
@@ -66,24 +76,24 @@ class Vocabulary:
         for token in self.ids:
             lengths.setdefault(token[-2:], {1}).add(len(token))
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
-        self.stays_apart = lru_cache(1 << 18)(self._stays_apart)
+        self.stays_apart = lru_cache(1 << 17)(self._stays_apart)
 
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
         # The library's own classes. Spelt out, those of the first 65,536 characters are looked up in a table.
         plain = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
-        symbols = self._symbols(path)
+        symbols = self._symbols()
         classes = {name: _class(c for c in regex.findall(rf"\p{{{name}}}", plain) if c not in symbols) for name in "LN"}
         self.split = re.compile(SPLIT.format(**classes, Z=_class(regex.findall(r"\s", plain))))
         self.rare = re.compile("[\U00010000-\U0010ffff]")
         self.split_rare = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", Z=r"\s"))
         self.rare_symbols = {ord(c): 0xFFFF for c in symbols}
 
-    def _symbols(self, path: str) -> set[str]:
+    def _symbols(self) -> set[str]:
         """Letters and digits of newer Unicode versions, which the file's library takes for symbols."""
-        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
         # A symbol joins the exclamation mark before it, a letter or digit does not.
         return {word[1:] for start in range(0, len(known), 1000) for word in self._joined(split, known[start : start + 1000])}
@@ -205,6 +215,12 @@ class Encoder:
         self._encode(waiting, out)
         return out
 
+    def encode_array(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text as a list; a null text has none."""
+        found = self.encode(texts.fill_null("").to_pylist())
+        offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
     def _encode(self, waiting: list[tuple[int, list[str]]], out: list[bytes]) -> None:
         self._learn(set().union(*(words for _, words in waiting)))
         for i, words in waiting:
@@ -223,10 +239,8 @@ def token_ids(text: str | Column, tokenizer_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer_file)
         for batch in batches:
-            found = encoder.encode(batch.fill_null("").to_pylist())
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
-            values = np.frombuffer(b"".join(found), np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+            slices = [batch.slice(start, ROWS) for start in range(0, len(batch), ROWS)] or [batch]
+            yield pa.concat_arrays([encoder.encode_array(texts) for texts in slices])
 
     return encode(text)
 
@@ -239,7 +253,7 @@ def decoded_text(ids: str | Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary(tokenizer_file).bytes
+        token = token_bytes(tokenizer_file)
         for batch in batches:
             texts = (b"".join([token.get(i, b"") for i in row.as_py() or ()]) for row in batch)
             yield pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
