@@ -36,6 +36,9 @@ from topup_analytics.scratch import written
 SIZE = 35
 #: Words in the group whose hash orders a window's positions.
 NODE_WORDS = 8
+#: Low bits of ``at`` that hold a stretch's number of windows; it is below the words in a window.
+COUNT_BITS = 20
+COUNT_MASK = (1 << COUNT_BITS) - 1
 
 
 def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,7 +85,7 @@ def _cut(docs: DataFrame, size: int, only_nodes: bool) -> DataFrame:
             columns = [signed(node)]
             if not only_nodes:
                 key = [chunk.column(i).take(pa.array(text)) for i in (1, 2)]
-                columns = [*key, pa.array(first * 64 + n), *columns, signed(content)]
+                columns = [*key, pa.array((first << COUNT_BITS) + n), *columns, signed(content)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     source = docs.select("text") if only_nodes else docs.select("text", *ROW_KEY)
@@ -90,7 +93,7 @@ def _cut(docs: DataFrame, size: int, only_nodes: bool) -> DataFrame:
 
 
 #: Parts of ``at``: a stretch's first word, and the first word after its last window's start.
-FIRST, BEHIND = "shiftright(at, 6)", "shiftright(at, 6) + (at & 63)"
+FIRST, BEHIND = f"shiftright(at, {COUNT_BITS})", f"shiftright(at, {COUNT_BITS}) + (at & {COUNT_MASK})"
 
 
 def _shared_stretches(docs: DataFrame, size: int) -> DataFrame:
@@ -156,9 +159,9 @@ def _branch_windows(docs: DataFrame, pieces: DataFrame, size: int) -> DataFrame:
             at = asked.flatten().to_numpy()
             text = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
             single, at = at > 0, np.abs(at)
-            n = at & 63
+            n = at & COUNT_MASK
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            text, first = np.repeat(text, n), np.repeat(at >> 6, n) + step
+            text, first = np.repeat(text, n), np.repeat(at >> COUNT_BITS, n) + step
             start = words.first[text] + first
             columns = [*(chunk.column(i).take(pa.array(text)) for i in (1, 2)), pa.array(first)]
             columns += [signed(words.spans(start, size, family)) for family in (1, 2)]
@@ -181,6 +184,8 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
         *(F.first(c).alias(c) for c in (*ROW_KEY, "at")),
         *(value.alias(name) for name, value in neighbours.items()),
     )
+    # Read from a table, the pieces impose no partitioning, so the join with a very common passage can be split.
+    pieces = written(pieces, "pieces")
     windows = written(_branch_windows(docs, pieces, size), "branch-windows")
     twice = windows.groupBy("window_a", "window_b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     alone = windows.where("single").join(twice, ["window_a", "window_b"])
