@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from topup_analytics.llm import compression_quality, decision_list
+from topup_analytics.llm import compression_quality, decision_list, near_duplicates
 from topup_analytics.llm.bag_minhash import signatures
 from topup_analytics.llm.components import components
 from topup_analytics.llm.cuckoo import CuckooFilter
@@ -50,14 +52,19 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("size", [35, 100])
+def test_repeated_passages(spark, docs, rows, size):
+    long = word_text(50, 300)
+    more = [(90 + i, f"{word_text(60 + i, 40)} {long} {word_text(70 + i, 9)}", None, None, i) for i in range(2)]
+    rows, docs = [*rows, *more], docs.unionByName(spark.createDataFrame(more, SCHEMA))
     split = [(row[0], (row[1] or "").split()) for row in rows]
-    seen = Counter(tuple(w[i : i + 35]) for _, w in split for i in range(len(w) - 34))
+    seen = Counter(tuple(w[i : i + size]) for _, w in split for i in range(len(w) - size + 1))
     want = []
     for doc_id, words in split:
-        gone = {j for i in range(len(words) - 34) if seen[tuple(words[i : i + 35])] > 1 for j in range(i, i + 35)}
+        starts = [i for i in range(len(words) - size + 1) if seen[tuple(words[i : i + size])] > 1]
+        gone = {j for i in starts for j in range(i, i + size)}
         want.append((doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)))
-    got = without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "text").collect()
+    got = without_repeated_passages(docs, size).select("doc_id", "n_words", "n_removed", "text").collect()
     assert Counter(map(tuple, got)) == Counter(want)
     assert sum(w[2] for w in want) > 100
 
@@ -119,6 +126,37 @@ def test_near_duplicates_of_a_large_group_equal_brute_force(spark):
     assert 10 < len(set(group)) < 140
 
 
+def test_texts_of_shared_sentences_are_seldom_compared(spark, monkeypatch):
+    draw, compared = random.Random(3), []
+    stock = [word_text(1000 + i, 12) for i in range(60)]
+    texts = [" ".join(stock[k] for k in sorted(draw.sample(range(60), 42))) for _ in range(600)]
+    verified = near_duplicates._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    texts.append(texts[0].replace(" ", " extra ", 1))
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got}[600] == {r.doc_id: r.group_id for r in got}[0]
+    assert sum(compared) < 0.1 * 600 * 599 / 2
+
+
+def test_long_bands_find_pairs_at_the_least_similarity():
+    draw = np.random.default_rng(4)
+    bags = []
+    for _ in range(300):  # 160 common shingles of 200
+        common, rest = draw.integers(0, 2**62, 160), draw.integers(0, 2**62, 40)
+        bags += [np.concatenate([common, rest[:20]]), np.concatenate([common, rest[20:]])]
+    nodes = pa.array(range(600))
+    batch = pa.RecordBatch.from_arrays([nodes, nodes, pa.array(bags, pa.list_(pa.int64()))], ["node", "label", "bag"])
+    bands = [b for part in near_duplicates._long_bands([batch]) for b in part.column("bands").to_pylist()]
+    found = [bool(set(a) & set(b)) for a, b in zip(bands[::2], bands[1::2], strict=True)]
+    assert np.mean(found) > 0.98
+    assert not set(bands[0]) & set(bands[2])
+
+
 def test_signatures_estimate_weighted_similarity():
     weights = np.random.default_rng(0).integers(1, 9, (2, 300))
     element = np.random.default_rng(1).integers(0, 2**63, 300).astype(np.uint64)
@@ -183,6 +221,32 @@ def test_benchmark_passages_in_blocks(spark, docs, rows):
         assert sum(n > 0 for n, _ in got.values()) == 2
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 4000])
+def test_benchmark_overlap_equals_brute_force(spark, block_bytes):
+    draw = random.Random(12)
+    # Few different words, so that windows repeat within and across items.
+    texts = [" ".join(draw.choices("aB", k=draw.randint(0, 60))) for _ in range(40)] + ["Same " * 4000, None, "é-1"]
+    items = [" ".join(draw.choices("ab", k=n)) for n in (14, 14, 30, 3)] + ["same " * 4000, "É", None, "é 1"]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    windows = {}
+    for item, words in enumerate(map(split, items)):
+        for i in range(max(len(words) - 9, min(len(words), 1))):
+            windows.setdefault(tuple(words[i : i + 10]), set()).add(str(item))
+    want = {}
+    for doc, words in enumerate(map(split, texts)):
+        spans = [(i, n) for n in range(1, 11) for i in range(len(words) - n + 1) if tuple(words[i : i + n]) in windows]
+        hit = {j for i, n in spans for j in range(i, i + n)}
+        held = set().union(*(windows[tuple(words[i : i + n])] for i, n in spans))
+        want[doc] = (len(words), len(hit), sorted(held))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = benchmark_overlap(docs, benchmark, block_bytes=block_bytes).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
+
+
 def test_statistics_and_rules(spark, docs):
     got = {r.doc_id: r for r in with_statistics(docs).collect()}
     assert (got[15].n_words, got[15].n_repeat_words) == (90, 90) and got[12].n_words == got[13].n_words == 0
