@@ -143,18 +143,18 @@ def test_texts_of_shared_sentences_are_seldom_compared(spark, monkeypatch):
     assert sum(compared) < 0.1 * 600 * 599 / 2
 
 
-def test_long_bands_find_pairs_at_the_least_similarity():
+def test_sketches_keep_pairs_at_the_least_similarity(spark):
     draw = np.random.default_rng(4)
     bags = []
     for _ in range(300):  # 160 common shingles of 200
         common, rest = draw.integers(0, 2**62, 160), draw.integers(0, 2**62, 40)
         bags += [np.concatenate([common, rest[:20]]), np.concatenate([common, rest[20:]])]
-    nodes = pa.array(range(600))
-    batch = pa.RecordBatch.from_arrays([nodes, nodes, pa.array(bags, pa.list_(pa.int64()))], ["node", "label", "bag"])
-    bands = [b for part in near_duplicates._long_bands([batch]) for b in part.column("bands").to_pylist()]
-    found = [bool(set(a) & set(b)) for a, b in zip(bands[::2], bands[1::2], strict=True)]
-    assert np.mean(found) > 0.98
-    assert not set(bands[0]) & set(bands[2])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(600)), pa.array(bags, pa.list_(pa.int64()))], ["node", "bag"])
+    rows = [tuple(r[c] for c in near_duplicates.SKETCH) for part in near_duplicates._sketches([batch]) for r in part.to_pylist()]
+    names = [*near_duplicates.SKETCH, *(f"other_{c}" for c in near_duplicates.SKETCH)]
+    alike = near_duplicates._alike(0.8)
+    assert spark.createDataFrame([a + b for a, b in zip(rows[::2], rows[1::2], strict=True)], names).where(alike).count() == 300
+    assert spark.createDataFrame([a + b for a, b in zip(rows[::2], rows[2::2])], names).where(alike).count() == 0
 
 
 def test_signatures_estimate_weighted_similarity():

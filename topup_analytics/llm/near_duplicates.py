@@ -5,10 +5,11 @@ are cut into bands, and texts that agree in a band share a bucket. In a bucket
 every text is first compared with one hub, the text that most others resemble;
 the similarity is computed exactly from the shingles. That settles most buckets.
 
-Texts of buckets that still hold several groups get a second, longer signature. Its
-bands hold more positions, so texts that only share many sentences seldom meet in
-them, while nearly all pairs that are similar enough still do. Of the pairs that meet,
-those whose signatures agree too little are left out; the others are compared exactly.
+Texts of buckets that still hold several groups are joined by their rarest shingles:
+two texts can only be similar if they share one of them, at a place early enough to
+leave room for the overlap they need. Texts built from the same sentences share such
+shingles too, so the join also compares sketches, single bits of a longer signature.
+Only pairs whose sketches agree nearly as much as similar texts' are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.bag_minhash import signatures
@@ -32,14 +33,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Bands and signature positions in each: a pair at the least similarity shares a band but for 2 cases in a million.
 BANDS, ROWS = 25, 4
-#: Positions of the second signature, those in each of its bands, and how often the bands cover all positions.
-#: A pair at the least similarity shares a band in 99.9 % of cases, one at 0.6 in 23 %.
-POSITIONS, LONG_ROWS, COVERS = 504, 12, 3
-#: Columns with one bit of each of the second signature's first positions, 64 in a column.
+#: Columns of a text's sketch; each holds one bit of 64 signature positions.
 SKETCH = [f"sketch_{i}" for i in range(7)]
-#: Standard deviations by which a sketch may agree less than expected at the least similarity.
+#: Standard deviations by which a sketch may agree less than expected at the least similarity:
+#: 3 in 100,000 pairs of that similarity agree less.
 DEVIATIONS = 4
-#: Texts whose second signatures are made together.
+#: Allowance for rounding when whole numbers of shingles meet a share of them.
+ROUNDING = 1e-6
+#: Texts whose sketches are made together.
 SLICE = 512
 
 TEXT = ["_text_a", "_text_b"]
@@ -142,44 +143,56 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").where("node != hub").select(*_ordered("node", "hub")).distinct()
 
 
-def _long_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sketch and the long bands of each text, from its bag of shingles."""
-    draw = np.random.Generator(np.random.PCG64(12))
-    bands = np.concatenate([draw.permutation(POSITIONS).reshape(-1, LONG_ROWS) for _ in range(COVERS)])
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sketch of each text, from its bag of shingles."""
     for batch in batches:
         for part in (batch.slice(first, SLICE) for first in range(0, batch.num_rows, SLICE)):
             bag = part.column(part.schema.get_field_index("bag"))
-            shingle = bag.flatten().to_numpy().view(np.uint64)
             text = np.repeat(np.arange(len(bag)), bag.value_lengths().to_numpy())
-            made = signatures(text, shingle, np.ones(len(text), np.int64), len(bag), POSITIONS)
-            values = _position_hashes(made)
-            bits = (values[:, : 64 * len(SKETCH)] & np.uint64(1)).astype(bool)
-            sketch = np.packbits(bits, axis=1).view(np.int64)
-            columns = [part.column(part.schema.get_field_index(c)) for c in ("node", "label")]
-            columns += [bag.value_lengths(), *(pa.array(np.ascontiguousarray(word)) for word in sketch.T)]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, _band_hashes(values, bands)], ["node", "label", "size", *SKETCH, "bands"]
-            )
+            shingle = bag.flatten().to_numpy().view(np.uint64)
+            made = signatures(text, shingle, np.ones(len(text), np.int64), len(bag), 64 * len(SKETCH))
+            bits = (_position_hashes(made) & np.uint64(1)).astype(bool)
+            words = np.packbits(bits, axis=1).view(np.int64).T
+            node = part.column(part.schema.get_field_index("node"))
+            yield pa.RecordBatch.from_arrays([node, *(pa.array(np.ascontiguousarray(w)) for w in words)], ["node", *SKETCH])
 
 
-def _pairs_between_groups(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of ``texts`` (``node``, ``label``) with different labels that share a long band and can be similar enough."""
-    fields = f"node long, label long, size int, {', '.join(f'{c} long' for c in SKETCH)}, bands array<long>"
-    made = written(texts.join(bags, "node").mapInArrow(_long_bands, fields), "long-signatures")
-    banded = made.select("node", "label", F.explode("bands").alias("bucket"))
-    several = banded.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    side = made.select("node", "label", "size", *SKETCH, F.explode("bands").alias("bucket"))
-    side = written(side.join(several.select("bucket"), "bucket"), "long-buckets")
-    other = side.select("bucket", *(F.col(c).alias(f"other_{c}") for c in side.columns if c != "bucket"))
-
+def _alike(similarity: float) -> Column:
+    """Whether a text's sketch and the other's agree as far as those of texts with that similarity."""
     bits = 64 * len(SKETCH)
-    agreeing = (1 + similarity) / 2  # bits that differ in value still agree half the time
+    agreeing = (1 + similarity) / 2  # positions that differ still have equal bits half the time
     least = agreeing - DEVIATIONS * (agreeing * (1 - agreeing) / bits) ** 0.5
     differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in SKETCH)
-    met = side.join(other, "bucket").where(
-        (F.col("label") < F.col("other_label"))
-        & (F.least("size", "other_size") >= similarity * F.greatest("size", "other_size"))
-        & (differing <= (1 - least) * bits)
+    return differing <= (1 - least) * bits
+
+
+def _pairs_between_groups(texts: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``texts`` (``node``, ``label``) with different labels that can be similar enough.
+
+    Every text lists its shingles from the rarest on. Two texts of x and y shingles need
+    ``s / (1 + s) * (x + y)`` in common, so the first common one comes early in both lists.
+    """
+    held = texts.join(bags, "node").select("node", "label", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
+    shared = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("label").alias("least"), F.max("label").alias("most")
+    )
+    shared = written(shared.where("least != most").select("shingle", "texts"), "shared-shingles")
+    text = Window.partitionBy("node")
+    # Shingles of one group only come first in the list; they need no place of their own.
+    place = F.col("size") - F.count(F.lit(1)).over(text) + F.row_number().over(text.orderBy("texts", "shingle")) - 1
+    early = held.join(shared, "shingle").withColumn("place", place)
+    early = early.where(F.col("place") <= (1 - similarity) * F.col("size") + ROUNDING)
+    early = early.select("shingle", "node", "label", "size", (F.col("size") - F.col("place")).alias("left"))
+    sketches = texts.join(bags, "node").mapInArrow(_sketches, f"node long, {', '.join(f'{c} long' for c in SKETCH)}")
+    early = written(early.join(written(sketches, "sketches"), "node"), "early-shingles")
+    earliest = early.where(F.col("size") - F.col("left") <= (1 - similarity) / (1 + similarity) * F.col("size") + ROUNDING)
+    shorter = earliest.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "left", *SKETCH)))
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - ROUNDING
+    met = early.join(shorter, "shingle").where(
+        (F.col("label") != F.col("other_label"))
+        & (F.struct("size", "node") > F.struct("other_size", "other_node"))
+        & (F.least("left", "other_left") >= needed)
+        & _alike(similarity)
     )
     return met.select(*_ordered("node", "other_node")).distinct()
 
