@@ -88,3 +88,15 @@ def test_a_smaller_replay_leaves_no_old_rows(spark, sf0001, scratch_dir):
     archive.write_archive(store, fewer, 0)
     assert archive.read_archive_batch(store, 0).count() == fewer.count() > 0
     assert {r.req_date for r in archive.read_archive_batch(store, 1).select("req_date").distinct().collect()} == {"20250603"}
+
+
+def test_report_tables_of_the_whole_log_are_not_held_in_memory(spark, sf0001, monkeypatch):
+    held, process = [], monitor.process_batch
+
+    def watched(batch, batch_id, dim, outputs, cfg=None):
+        held.append(outputs.persist_batch)
+        process(batch, batch_id, dim, outputs, cfg)
+
+    monkeypatch.setattr(monitor, "process_batch", watched)
+    assert runs.sink_jdbc_reports(spark, sf0001).count() == len(monitor.ALL_REPORTS)
+    assert held == [False]
