@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from topup_analytics.plans.tables import MonitorTables
 from topup_analytics.sources.log import read_log_stream
-from topup_analytics.streaming.jobs import ADAPTIVE, PARTITIONS, _start
+from topup_analytics.streaming.jobs import (
+    ADAPTIVE,
+    PARTITIONS,
+    _cached,
+    _start,
+)
 from topup_analytics.streaming.seen import unseen_records
 
 
@@ -23,3 +29,14 @@ def test_state_has_at_most_one_partition_per_core(spark, scratch_dir):
     assert seen == [(5, adaptive)]
     state = query.recentProgress[0]["stateOperators"][0]
     assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism < 40
+
+
+def test_the_cached_dimension_has_at_most_one_partition_per_core(spark, sf0001):
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, "40")
+    try:
+        dim = _cached(MonitorTables(sf0001).dim(spark))
+        assert dim.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism < 40
+    finally:
+        spark.conf.set(PARTITIONS, before)
+        dim.unpersist()
