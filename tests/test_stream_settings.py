@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from topup_analytics.plans.tables import MonitorTables
+from topup_analytics.sinks.store import BatchTableStore
 from topup_analytics.sources.log import read_log_stream
 from topup_analytics.streaming.jobs import (
     ADAPTIVE,
+    MINUTE_WINDOWS_TABLE,
     PARTITIONS,
     _cached,
     _start,
+    latest_by_key,
+    start_watermarked_minute_counts,
 )
 from topup_analytics.streaming.seen import unseen_records
 
@@ -31,6 +35,18 @@ def test_state_has_at_most_one_partition_per_core(spark, scratch_dir):
     assert state["numShufflePartitions"] <= spark.sparkContext.defaultParallelism < 40
 
 
+def test_minute_counts_keep_no_state_per_record(spark, sf0001, scratch_dir):
+    store = BatchTableStore(spark, f"{scratch_dir}/out")
+    stream = read_log_stream(spark, f"{sf0001}/topup_log*")
+    query = start_watermarked_minute_counts(stream, store, f"{scratch_dir}/state", trigger={"availableNow": True})
+    query.awaitTermination()
+    windows = latest_by_key(store, MINUTE_WINDOWS_TABLE, ["window_start"])
+    orders, n_windows = windows.selectExpr("sum(order_count)", "count(1)").first()
+    partitions = MonitorTables(sf0001).log(spark).select("topic", "partition").distinct().count()
+    held = [sum(op["numRowsUpdated"] for op in batch["stateOperators"]) for batch in query.recentProgress]
+    assert orders > partitions and max(held) <= n_windows + partitions
+
+
 def test_the_cached_dimension_has_at_most_one_partition_per_core(spark, sf0001):
     before = spark.conf.get(PARTITIONS)
     spark.conf.set(PARTITIONS, "40")
