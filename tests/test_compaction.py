@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from topup_analytics.sinks.compaction import AdditiveTable, compact, merged_through, read_summed
@@ -62,3 +64,8 @@ def test_a_compaction_that_stops_half_way_loses_nothing(store, monkeypatch):
     assert store.read("hourly").count() == 4 and sums(store) == BOTH
     compact(store, TABLE)
     assert store.read("hourly").count() == 0 and sums(store) == BOTH
+
+
+def test_emptying_a_batch_writes_one_file(store):
+    compact(store, TABLE)
+    assert len(glob.glob(f"{store.path('hourly')}/batch_id=0/*.parquet")) == 1

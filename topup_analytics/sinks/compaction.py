@@ -12,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topup_analytics.sinks.counters import DELTA_TABLE
-from topup_analytics.sinks.store import BATCH_COLUMN, BatchTableStore
+from topup_analytics.sinks.store import BATCH_COLUMN, BatchTableStore, run_all
+
+#: The writes of a compaction are small and many; so many run at once.
+PARALLEL_WRITES = 4
 
 
 @dataclass(frozen=True)
@@ -82,20 +85,24 @@ def compact(store: BatchTableStore, table: AdditiveTable) -> int:
     the second copy of their partial rows is emptied.
     """
     through = merged_through(store, table)
-    partial = [row[0] for row in store.read(table.name).select(BATCH_COLUMN).distinct().collect()]
-    newest = max(partial, default=through)
+    batches = [row[0] for row in store.read(table.name).select(BATCH_COLUMN).distinct().collect()]
+    newest = max(batches, default=through)
     if newest > through:
         sums = read_summed(store, table)
         store.write(table.merged, sums, newest)
-        record = store.spark.createDataFrame([(int(newest),)], "merged_through bigint")
+        record = store.spark.range(newest, newest + 1, numPartitions=1).toDF("merged_through")
         store.write(table.record, record, newest)
         if through >= 0:
-            _empty(store, table.merged, through)
-    for batch in partial:
-        _empty(store, table.name, batch)
+            _empty(store, table.merged, [through])
+    _empty(store, table.name, batches)
     return max(newest, through)
 
 
+def compact_all(store: BatchTableStore) -> None:
+    """Compact every additive table, several at a time."""
+    run_all([partial(compact, store, table) for table in ADDITIVE_TABLES.values()], PARALLEL_WRITES)
+
+
 def compacted_reports(store: BatchTableStore) -> DataFrame:
     """The additive report tables in one form: ``table_name``, its key, ``measure`` and ``amount``."""
 
@@ -122,6 +129,7 @@ def compacted_reports(store: BatchTableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _empty(store: BatchTableStore, name: str, batch_id: int) -> None:
-    columns = store.read(name).drop(BATCH_COLUMN).schema
-    store.write(name, store.spark.createDataFrame([], columns), batch_id)
+def _empty(store: BatchTableStore, name: str, batches: Sequence[int]) -> None:
+    if batches:
+        nothing = store.read(name).drop(BATCH_COLUMN).limit(0)  # planned as an empty table, which one task writes
+        run_all([partial(store.write, name, nothing, batch) for batch in batches], PARALLEL_WRITES)
