@@ -9,11 +9,12 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topup_analytics.llm.byte_pairs import Encoder, decoded_text, token_ids
+from topup_analytics.llm.byte_pairs import SHORT, Decoder, Encoder, Vocabulary, decoded_text, token_ids
 from topup_analytics.llm.jobs import TOKENIZER_FILE
 from topup_analytics.llm.ranked_search import ranked_documents
 from topup_analytics.llm.spelling import pivots, spelling_variants
@@ -73,6 +74,25 @@ def test_long_texts_are_encoded_in_parts(vocabulary, monkeypatch):
     ]
 
 
+def test_short_words_are_encoded_together(vocabulary, monkeypatch):
+    monkeypatch.setattr(Vocabulary, "_last_token", None)
+    known = Tokenizer.from_file(vocabulary)
+    draw = random.Random(8)
+    letters = ["ab", "etaoins", "etaoinshrdlucmfwyp", "éüßчита漢字"]
+    # Made-up words; the repeated letters hold pairs that overlap.
+    texts = ["".join(draw.choices(letters[i % 4], k=draw.randint(1, SHORT // 3))) for i in range(3000)]
+    texts += ["a" * n for n in range(1, SHORT)]
+    found = Encoder(vocabulary).encode_array(pa.array(texts)).to_pylist()
+    assert found == [known.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("rows", [[], [None], [[]], [[64], None, [], [64, -1, 65]]])
+def test_few_or_no_ids_are_decoded(vocabulary, rows):
+    ids = pa.array([[0], *rows], pa.list_(pa.int32())).slice(1)
+    expected = ["".join({64: "a", 65: "b"}.get(i, "") for i in row or ()) for row in rows]
+    assert Decoder(vocabulary).decode_array(ids).to_pylist() == expected
+
+
 def terms(text: str | None) -> list[str]:
     return TERM.findall((text or "").encode().lower().decode())
 

@@ -1,10 +1,13 @@
-"""Byte-pair encoding of whole texts through a trie of their distinct words, and decoding.
+"""Byte-pair encoding of whole texts through their distinct words, and decoding.
 
 Byte pairs never merge across words, so a word is encoded once however often it
-occurs. Words share work too: the last token of a prefix depends on nothing that
-follows it. Sorted, the distinct words are their trie read depth first, and the
-last token of every prefix on the current path is kept. Each word starts where it
-leaves the path of the one before, and its tokens are read back from its end.
+occurs. Short words are encoded together, in rounds: each round merges, in every
+word, the pair that merges first.
+
+A long word would need many rounds. But the last token of a prefix depends on
+nothing that follows it. Sorted, the long words are their trie read depth first,
+and the last token of every prefix on the current path is kept. Each word starts
+where it leaves the path of the one before, and its tokens are read back from its end.
 """
 
 from __future__ import annotations
@@ -25,10 +28,14 @@ from pyspark.sql import functions as F
 SPLIT = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{Z}{L}{N}]+|[{Z}]+(?![^{Z}])|[{Z}]+"
 #: Characters of a text that are split into words at once.
 PART = 1 << 20
-#: Texts whose ids are turned into an array at once.
+#: Texts that are encoded or decoded at once.
 ROWS = 1024
 #: Encoded words that a task remembers.
 REMEMBERED = 400_000
+#: Bytes of the longest word that is encoded in rounds.
+SHORT = 64
+#: The time of a merge that never happens.
+NEVER = np.iinfo(np.int64).max
 #: Bytes that stand for themselves in a vocabulary file; the others are written as characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
@@ -51,6 +58,11 @@ def token_bytes(path: str) -> dict[int, bytes]:
     return tokens | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
 
 
+def _halves(merge: str | list[str]) -> list[str]:
+    """The two tokens of a merge in the vocabulary file."""
+    return merge.split(" ") if isinstance(merge, str) else merge
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -67,10 +79,16 @@ class Vocabulary:
         self.parts: dict[int, tuple[int, int]] = {}
         names = spec["model"]["vocab"]
         for time, merge in enumerate(spec["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            left, right = _halves(merge)
             self.merges[names[left], names[right]] = time
             self.parts[names[left + right]] = (names[left], names[right])
 
+        # The same merges as arrays: pairs in order with their times, and the merged token of each time.
+        pairs = np.array([(a << 32 | b, time) for (a, b), time in self.merges.items()], np.int64).reshape(-1, 2)
+        self.pairs, self.times = pairs[np.argsort(pairs[:, 0])].T.copy()
+        self.merged = np.array([names["".join(_halves(merge))] for merge in spec["model"]["merges"]], np.int64)
+        self.byte_ids = np.array([self.ids.get(bytes([b]), -1) for b in range(256)], np.int64)
+
         # Lengths of the tokens that end in two given bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
@@ -140,7 +158,46 @@ class Vocabulary:
                     return token
         raise ValueError(f"the vocabulary lacks byte {word[end - 1]}")
 
-    def encoded_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+    def _merge_times(self, tokens: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """When the tokens at these places merge with the next token of their word."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        pairs = tokens[at] << 32 | tokens[after]
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        merge = (self.pairs[found] == pairs) & (owner[at] == owner[after]) & (after > at)
+        return np.where(merge, self.times[found], NEVER)
+
+    def encoded_short_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word as 32-bit integers."""
+        tokens = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        if (tokens < 0).any():
+            raise ValueError("the vocabulary lacks a byte")
+        owner = np.repeat(np.arange(len(words)), [*map(len, words)])
+        times = self._merge_times(tokens, owner, np.arange(len(tokens))) if len(self.pairs) else np.full(len(tokens), NEVER)
+        done = []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            first = np.repeat(np.minimum.reduceat(times, starts), np.diff(starts, append=len(tokens)))
+            left = first < NEVER
+            done.append((owner[~left], tokens[~left]))
+            tokens, owner, times, first = tokens[left], owner[left], times[left], first[left]
+
+            # Of equal pairs that overlap, every other one merges, from the left.
+            at = np.flatnonzero(times == first)
+            order = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
+            at = at[(order - run) % 2 == 0]
+            tokens[at] = self.merged[times[at]]
+            tokens, owner, times = (np.delete(x, at + 1) for x in (tokens, owner, times))
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            times[changed] = self._merge_times(tokens, owner, changed)
+
+        owner, tokens = map(np.concatenate, zip(*done, strict=True)) if done else (owner, tokens)
+        ids = tokens[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return (ids[start:end] for start, end in zip([0, *ends], ends, strict=False))
+
+    def encoded_long_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct word with its ids, in the order of the trie."""
         path, last = b"", [-1]
         for word in sorted(words):
@@ -199,8 +256,11 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
             self.__init__(self.vocabulary.path)
-        for word, ids in self.vocabulary.encoded_words(map(str.encode, words.difference(self.known))):
-            self.known[word.decode()] = array("i", ids).tobytes()
+        new = {word.encode(): word for word in words.difference(self.known)}
+        short = [word for word in new if len(word) <= SHORT]
+        self.known.update(zip(map(new.pop, short), self.vocabulary.encoded_short_words(short), strict=True))
+        for word, ids in self.vocabulary.encoded_long_words(new):
+            self.known[new[word]] = array("i", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers; names of special tokens become those tokens."""
@@ -227,6 +287,11 @@ class Encoder:
             out[i] += b"".join(map(self.known.__getitem__, words))
 
 
+def _slices(batch: pa.Array) -> list[pa.Array]:
+    """The batch in slices of at most ``ROWS`` rows, one at least."""
+    return [batch.slice(start, ROWS) for start in range(0, len(batch), ROWS)] or [batch]
+
+
 def token_ids(text: str | Column, tokenizer_file: str) -> Column:
     """The ids of each whole text as an array; a null or empty text has none.
 
@@ -239,12 +304,32 @@ def token_ids(text: str | Column, tokenizer_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer_file)
         for batch in batches:
-            slices = [batch.slice(start, ROWS) for start in range(0, len(batch), ROWS)] or [batch]
-            yield pa.concat_arrays([encoder.encode_array(texts) for texts in slices])
+            yield pa.concat_arrays(map(encoder.encode_array, _slices(batch)))
 
     return encode(text)
 
 
+class Decoder:
+    """Decodes batches of ids."""
+
+    def __init__(self, path: str):
+        tokens = token_bytes(path)
+        #: What each id stands for; the last one, nothing, is for ids outside the vocabulary.
+        self.tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 2)], pa.large_binary())
+
+    def decode_array(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids; a null list has an empty text."""
+        last = len(self.tokens) - 1
+        flat = ids.flatten().fill_null(last).to_numpy(zero_copy_only=False)
+        pieces = self.tokens.take(pa.array(np.where((flat < 0) | (flat > last), last, flat)))
+        # The pieces lie one after another, so a text reaches from its first piece to that of the next text.
+        _, starts, data = pieces.buffers()
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        borders = np.frombuffer(starts, np.int64)[: len(pieces) + 1][ends]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(borders), data])
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
+
 def decoded_text(ids: str | Column, tokenizer_file: str) -> Column:
     """The text of each array of ids; bytes that are no UTF-8 become U+FFFD, a null array an empty text.
 
@@ -253,9 +338,8 @@ def decoded_text(ids: str | Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = token_bytes(tokenizer_file)
+        decoder = Decoder(tokenizer_file)
         for batch in batches:
-            texts = (b"".join([token.get(i, b"") for i in row.as_py() or ()]) for row in batch)
-            yield pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+            yield pa.concat_arrays(map(decoder.decode_array, _slices(batch)))
 
     return decode(ids)
